@@ -1,0 +1,70 @@
+"""Seeded random graphs with log-normal out-degrees.
+
+Every random number is a hash of (seed, vertex, slot), so the table is the same
+at any partition count and needs no driver-side generator.  Out-degrees follow
+a log-normal distribution (mu = 4, sigma = 1.3 by default), rounded and kept
+below n; targets are uniform over [0, n).
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from . import paths
+
+_TWO53 = float(2**53)
+
+
+def uniform(*parts: Column) -> Column:
+    """Uniform double in (0, 1] from a 64-bit hash of the given columns."""
+    h = F.xxhash64(*parts)
+    return (F.pmod(h, F.lit(2**53)).cast("double") + 1.0) / F.lit(_TWO53)
+
+
+def lognormal_edges(spark: SparkSession, n: int, mu: float = 4.0, sigma: float = 1.3, seed: int = 42) -> DataFrame:
+    """Edge table src, slot, dst on ``n`` vertices; ``slot`` numbers the out-edges
+    of each vertex."""
+    n = int(n)
+    v = spark.range(max(n, 0)).select(F.col("id").alias("src"))
+    s = F.lit(int(seed))
+    u1 = uniform(s, F.lit(1), F.col("src"))
+    u2 = uniform(s, F.lit(2), F.col("src"))
+    z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
+    degree = F.least(F.lit(max(n - 1, 0)), F.round(F.exp(F.lit(mu) + F.lit(sigma) * z)).cast("long"))
+    with_deg = v.select("src", degree.alias("degree")).where(F.col("degree") > 0)
+    slots = with_deg.select("src", F.explode(F.sequence(F.lit(0).cast("long"), F.col("degree") - 1)).alias("slot"))
+    dst = F.pmod(F.xxhash64(s, F.lit(3), F.col("src"), F.col("slot")), F.lit(max(n, 1)))
+    return slots.select("src", "slot", dst.cast("long").alias("dst"))
+
+
+def lognormal_graph(spark: SparkSession, n: int, mu: float = 4.0, sigma: float = 1.3, seed: int = 42) -> DataFrame:
+    """Edge table src, dst on ``n`` vertices."""
+    return lognormal_edges(spark, n, mu, sigma, seed).select("src", "dst")
+
+
+def random_landmark(n: int, seed: int) -> int:
+    """Index in [0, n) drawn by the seed (a fixed function of the seed)."""
+    h = 0
+    for ch in f"landmark:{int(seed)}":
+        h = (h * 1000003 + ord(ch)) % (2**61 - 1)
+    return h % max(int(n), 1)
+
+
+def random_graph_hops(spark: SparkSession, n: int, seed: int = 42, mu: float = 4.0, sigma: float = 1.3) -> DataFrame:
+    """Fewest links from every vertex of the random graph to a drawn landmark
+    vertex: id, landmark, hops (null when the landmark is unreachable)."""
+    n = int(n)
+    landmark = random_landmark(n, seed)
+    edges = lognormal_edges(spark, n, mu, sigma, seed)
+    links = edges.select(
+        (F.col("src") * F.lit(max(n, 1)) + F.col("slot")).alias("id"), F.col("src").alias("tail"), F.col("dst").alias("head")
+    )
+    lm = spark.range(1).select(F.lit(landmark).cast("long").alias("landmark"))
+    r = paths.to_landmarks(spark, links, lm, F.lit(1.0))
+    verts = spark.range(n).select("id")
+    return verts.join(r.select("id", "hops"), "id", "left").select(
+        "id", F.lit(landmark).cast("long").alias("landmark"), "hops"
+    )
