@@ -71,13 +71,11 @@ def locate(points: Column, cum: Column, d: Column) -> Column:
     return F.when(d <= 0, first).when(d >= total, last).otherwise(inner)
 
 
-def trim(points: Column, cum: Column, f: Column, g: Column) -> Column:
-    """The part of the line between fractions f and g of its length; null when
+def trim(points: Column, f: Column, g: Column, a: Column, b: Column) -> Column:
+    """The part of the line between fractions f and g of its length, given the
+    located cut points ``a`` = locate(f * L) and ``b`` = locate(g * L); null when
     f >= g, the line itself for (0, 1).  Cuts outside [0, 1] land on the ends;
     a cut on an inner vertex repeats it."""
-    total = F.element_at(cum, -1)
-    a = locate(points, cum, f * total)
-    b = locate(points, cum, g * total)
     s, t = a["segment"], b["segment"]
     middle = F.slice(points, s + 1, t - s)
     cut = F.concat(
@@ -88,13 +86,11 @@ def trim(points: Column, cum: Column, f: Column, g: Column) -> Column:
     return F.when(f >= g, F.lit(None)).when((f == 0) & (g == 1), points).otherwise(cut)
 
 
-def nearest_on_line(plon: Column, plat: Column, points: Column) -> Column:
-    """Distance from P to a line with one factor per line: the cosine of the mean
-    latitude of P and all the line's points.  Returns the distance in scaled
-    degrees (multiply by K for metres)."""
+def nearest_on_line(plon: Column, plat: Column, points: Column, c: Column) -> Column:
+    """Least distance from P to the line's segments in a plane with longitudes
+    scaled by ``c`` (see ``line_factor``), in scaled degrees; a one-point line
+    gives the distance to its point."""
     n = F.size(points)
-    lat_sum = F.aggregate(points, F.lit(0.0), lambda acc, p: acc + p["lat"])
-    c = geo.cos_deg((plat + lat_sum) / (n + 1))
     idx = F.when(n >= 2, F.sequence(F.lit(0), n - 2)).otherwise(F.array(F.lit(0)))
 
     def seg(i):
@@ -105,11 +101,10 @@ def nearest_on_line(plon: Column, plat: Column, points: Column) -> Column:
     return F.array_min(F.transform(idx, seg))
 
 
-def project(plon: Column, plat: Column, points: Column, cum: Column) -> Column:
-    """Foot of P on the line, with a factor per segment (cosine of the mean
-    latitude of P and the segment's ends).  The first segment with the least
-    distance wins.  Returns ``struct<segment, lon, lat, distance_m, offset_m,
-    fraction>``; segments are 1-based."""
+def nearest_segment(plon: Column, plat: Column, points: Column) -> Column:
+    """``struct<dist, segment, t>`` of the segment nearest to P, with a factor per
+    segment (cosine of the mean latitude of P and the segment's ends); the
+    first segment wins ties.  Segments are 1-based."""
     n = F.size(points)
 
     def seg(i):
@@ -119,7 +114,12 @@ def project(plon: Column, plat: Column, points: Column, cum: Column) -> Column:
         return F.struct(foot["dist"].alias("dist"), (i + 1).alias("segment"), foot["t"].alias("t"))
 
     # min over (dist, segment): least distance, first segment on ties
-    best = F.array_min(F.transform(F.sequence(F.lit(0), n - 2), seg))
+    return F.array_min(F.transform(F.sequence(F.lit(0), n - 2), seg))
+
+
+def project(plon: Column, plat: Column, points: Column, cum: Column, best: Column) -> Column:
+    """Foot of P on the line from its nearest segment ``best``:
+    ``struct<segment, lon, lat, distance_m, offset_m, fraction>``."""
     i = best["segment"] - 1
     a, b = points[i], points[i + 1]
     t = best["t"]
@@ -141,10 +141,17 @@ def _hinted(pings: DataFrame, polylines: DataFrame) -> DataFrame:
     )
 
 
+def line_factor(plat: Column, points: Column) -> Column:
+    """Cosine of the mean latitude of P and all the line's points."""
+    lat_sum = F.aggregate(points, F.lit(0.0), lambda acc, p: acc + p["lat"])
+    return geo.cos_deg((plat + lat_sum) / (F.size(points) + 1))
+
+
 def point_line_distances(pings: DataFrame, polylines: DataFrame) -> DataFrame:
-    """Distance from each ping (ping_id, lon, lat, road_hint) to its hinted line."""
-    j = _hinted(pings, polylines)
-    d = nearest_on_line(F.col("lon"), F.col("lat"), F.col("points"))
+    """Distance from each ping (ping_id, lon, lat, road_hint) to its hinted line.
+    Intermediate arrays are separate columns, so each is computed once per row."""
+    j = _hinted(pings, polylines).withColumn("_c", line_factor(F.col("lat"), F.col("points")))
+    d = nearest_on_line(F.col("lon"), F.col("lat"), F.col("points"), F.col("_c"))
     return j.select("ping_id", F.col("road_hint").alias("way_id"), (F.lit(K) * d).alias("distance_m"))
 
 
@@ -152,28 +159,36 @@ def project_onto_lines(pings: DataFrame, polylines: DataFrame) -> DataFrame:
     """Foot, segment, offset and fraction of each ping on its hinted line (lines
     of at least two points)."""
     lines = polylines.where(F.size("points") >= 2)
-    j = _hinted(pings, lines)
-    pr = project(F.col("lon"), F.col("lat"), F.col("points"), cumulative_lengths(F.col("points")))
+    j = _hinted(pings, lines).withColumn("_cum", cumulative_lengths(F.col("points")))
+    j = j.withColumn("_best", nearest_segment(F.col("lon"), F.col("lat"), F.col("points")))
+    pr = project(F.col("lon"), F.col("lat"), F.col("points"), F.col("_cum"), F.col("_best"))
     return j.select(F.col("ping_id"), F.col("road_hint").alias("way_id"), pr.alias("_p")).select(
         "ping_id", "way_id", "_p.segment", "_p.lon", "_p.lat", "_p.distance_m", "_p.offset_m", "_p.fraction"
     )
 
 
+def _with_cum(events: DataFrame, polylines: DataFrame) -> DataFrame:
+    lines = polylines.where(F.size("points") >= 2).select("way_id", "points")
+    lines = lines.withColumn("_cum", cumulative_lengths(F.col("points")))
+    return events.join(lines, "way_id", "inner")
+
+
 def locate_along_lines(events: DataFrame, polylines: DataFrame) -> DataFrame:
     """Coordinate at ``at_metres`` along each event's line (lines of at least two
     points): event_id, lon, lat, segment, fraction."""
-    lines = polylines.where(F.size("points") >= 2).select("way_id", "points")
-    j = events.join(lines, "way_id", "inner")
-    loc = locate(F.col("points"), cumulative_lengths(F.col("points")), F.col("at_metres"))
+    j = _with_cum(events, polylines)
+    loc = locate(F.col("points"), F.col("_cum"), F.col("at_metres"))
     return j.select("event_id", loc.alias("_l")).select("event_id", "_l.lon", "_l.lat", "_l.segment", "_l.fraction")
 
 
 def trim_lines(events: DataFrame, polylines: DataFrame) -> DataFrame:
     """Each event's line cut to [from_fraction, to_fraction]: event_id, points."""
-    lines = polylines.where(F.size("points") >= 2).select("way_id", "points")
-    j = events.join(lines, "way_id", "inner")
-    cut = trim(F.col("points"), cumulative_lengths(F.col("points")), F.col("from_fraction"), F.col("to_fraction"))
-    return j.select("event_id", cut.alias("points"))
+    j = _with_cum(events, polylines).withColumn("_L", F.element_at("_cum", -1))
+    f, g = F.col("from_fraction"), F.col("to_fraction")
+    j = j.withColumn("_a", locate(F.col("points"), F.col("_cum"), f * F.col("_L"))).withColumn(
+        "_b", locate(F.col("points"), F.col("_cum"), g * F.col("_L"))
+    )
+    return j.select("event_id", trim(F.col("points"), f, g, F.col("_a"), F.col("_b")).alias("points"))
 
 
 def affected_links(events: DataFrame, polylines_indexed: DataFrame, link_ways: DataFrame) -> DataFrame:

@@ -640,13 +640,17 @@ def ping_snap_stream(spark: SparkSession, data_dir: str, max_distance: float = 5
     folder = session.work_dir(spark, "ping-stream")
     segments = f"{folder}/segments"
     link_segment_lines(n).write.mode("overwrite").parquet(segments)
+    # the stream source lists files under a folder: name the table by a glob
+    # that matches it whether it is one file or a folder of parts
+    table = tables.table_path(data_dir, "gps_pings")
     q = ping_snap.start_ping_snapping(
         spark,
-        tables.table_path(data_dir, "gps_pings"),
+        table[:-1] + "[" + table[-1] + "]",
         segments,
         f"{folder}/sink",
         f"{folder}/checkpoint",
         max_distance,
+        base_path=data_dir.rstrip("/"),
     )
     q.awaitTermination()
     return ping_snap.read_sink(spark, f"{folder}/sink")

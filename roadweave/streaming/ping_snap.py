@@ -30,10 +30,15 @@ def start_ping_snapping(
     max_distance: float = 50.0,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    base_path: str | None = None,
 ):
-    """Start the stream and return its StreamingQuery.  ``segments_path`` holds
-    the link segments (link_id, a_lon, a_lat, b_lon, b_lat) as Parquet."""
+    """Start the stream and return its StreamingQuery.  ``pings_path`` is a
+    folder or a glob (with ``base_path`` its folder) of Parquet files;
+    ``segments_path`` holds the link segments (link_id, a_lon, a_lat, b_lon,
+    b_lat) as Parquet."""
     reader = spark.readStream.schema(schemas.GPS_PINGS)
+    if base_path:
+        reader = reader.option("basePath", base_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     pings = (
