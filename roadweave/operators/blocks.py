@@ -1,0 +1,246 @@
+"""Block-wise shortest paths: exact Dijkstra inside bounded blocks, relaxation
+across them.
+
+Plain relaxation needs one round per link of the longest least-cost path, and
+road networks have paths thousands of links long (every shape point is a
+vertex).  Here the vertices are cut into spatially compact blocks of bounded
+size: a Z-order key of the coordinates is range-partitioned into balanced
+ranges, so a dense city is split into more blocks rather than one hot block.
+Each superstep
+
+1. runs, for every block holding labels that changed, a Dijkstra over the
+   block's own edges seeded with those labels and bounded by the block's
+   current labels (a cogrouped ``applyInPandas``; one block is one task);
+2. relaxes the cut edges from every label changed in this superstep with a
+   DataFrame join;
+3. merges all new labels into the state with ``min(struct(cost, hops, pred,
+   step))`` and checkpoints it.
+
+Labels compare as (cost, hops, last link id), and costs are summed along the
+path, so the fixpoint is the same as that of plain relaxation: least cost,
+then fewest links, then the lowest last link id.  The number of supersteps
+follows the number of block boundaries a path crosses.
+"""
+
+from __future__ import annotations
+
+import heapq
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..session import checkpoint_dir, shuffle_partitions
+from .paths import PathLimitError, prepare_edges
+
+# The per-block function runs in Python workers, which may not have this
+# package installed: ship this module's functions by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LABEL_SCHEMA = "origin long, id long, cost double, hops long, pred long, block int"
+
+_GRID_BITS = 30
+
+
+def zorder_key(lon: Column, lat: Column) -> Column:
+    """Interleave the bits of quantized longitude and latitude into one long, so
+    that nearby points get nearby keys."""
+    scale = (1 << _GRID_BITS) - 1
+    x = F.floor((F.least(F.greatest(lon, F.lit(-180.0)), F.lit(180.0)) + 180.0) / 360.0 * scale).cast("long")
+    y = F.floor((F.least(F.greatest(lat, F.lit(-90.0)), F.lit(90.0)) + 90.0) / 180.0 * scale).cast("long")
+    key = F.lit(0).cast("long")
+    for i in range(_GRID_BITS):
+        key = key.bitwiseOR(F.shiftleft(F.shiftright(x, i).bitwiseAND(1), 2 * i))
+        key = key.bitwiseOR(F.shiftleft(F.shiftright(y, i).bitwiseAND(1), 2 * i + 1))
+    return key
+
+
+def vertex_blocks(vertex_xy: DataFrame, block_size: int = 10000) -> DataFrame:
+    """id, block: balanced, spatially compact blocks of about ``block_size``
+    vertices.  Vertices without coordinates are spread by hash."""
+    spark = vertex_xy.sparkSession
+    total = vertex_xy.count()
+    nblocks = max(1, -(-total // max(1, int(block_size))))
+    keyed = vertex_xy.select(
+        "id",
+        F.when(
+            F.col("lon").isNotNull() & F.col("lat").isNotNull(), zorder_key(F.col("lon"), F.col("lat"))
+        ).otherwise(F.lit(-1) - F.pmod(F.xxhash64("id"), F.lit(1 << 40))).alias("_z"),
+    )
+    blocks = keyed.repartitionByRange(nblocks, "_z", "id").select("id", F.spark_partition_id().alias("block"))
+    checkpoint_dir(spark)
+    return blocks.checkpoint(eager=True)
+
+
+def _block_dijkstra(labels: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """Dijkstra inside one block for every origin with a changed label.  Emits
+    the labels it improves (strictly, by (cost, hops, pred))."""
+    if labels.empty or edges.empty or not labels["dirty"].any():
+        return pd.DataFrame(
+            {
+                "origin": pd.Series(dtype="int64"),
+                "id": pd.Series(dtype="int64"),
+                "cost": pd.Series(dtype="float64"),
+                "hops": pd.Series(dtype="int64"),
+                "pred": pd.Series(dtype="int64"),
+                "block": pd.Series(dtype="int32"),
+            }
+        )
+    block = int(labels["block"].iloc[0])
+    src = edges["src"].to_numpy(np.int64)
+    order = np.argsort(src, kind="stable")
+    src = src[order]
+    dst = edges["dst"].to_numpy(np.int64)[order]
+    w = edges["w"].to_numpy(np.float64)[order]
+    link = edges["link_id"].to_numpy(np.int64)[order]
+    uniq, start = np.unique(src, return_index=True)
+    stop = np.append(start[1:], len(src))
+    adj = {int(v): (int(a), int(b)) for v, a, b in zip(uniq, start, stop)}
+    dst_l, w_l, link_l = dst.tolist(), w.tolist(), link.tolist()
+
+    out_o, out_v, out_c, out_h, out_p = [], [], [], [], []
+    for origin, grp in labels.groupby("origin", sort=False):
+        best: dict[int, tuple] = {}
+        dirty: set[int] = set()
+        for v, c, h, p, d in zip(
+            grp["id"].tolist(), grp["cost"].tolist(), grp["hops"].tolist(), grp["pred"].tolist(), grp["dirty"].tolist()
+        ):
+            lab = (c, h, p)
+            cur = best.get(v)
+            if cur is None or lab < cur:
+                best[v] = lab
+            if d:
+                dirty.add(v)
+        heap = [(best[v][0], best[v][1], best[v][2], v) for v in dirty]
+        heapq.heapify(heap)
+        improved: set[int] = set()
+        while heap:
+            c, h, p, v = heapq.heappop(heap)
+            if best.get(v) != (c, h, p):
+                continue
+            rng = adj.get(v)
+            if rng is None:
+                continue
+            for k in range(rng[0], rng[1]):
+                d = dst_l[k]
+                cand = (c + w_l[k], h + 1, link_l[k])
+                cur = best.get(d)
+                if cur is None or cand < cur:
+                    best[d] = cand
+                    improved.add(d)
+                    heapq.heappush(heap, (cand[0], cand[1], cand[2], d))
+        for v in improved:
+            c, h, p = best[v]
+            out_o.append(origin)
+            out_v.append(v)
+            out_c.append(c)
+            out_h.append(h)
+            out_p.append(p)
+    return pd.DataFrame(
+        {
+            "origin": np.array(out_o, dtype=np.int64),
+            "id": np.array(out_v, dtype=np.int64),
+            "cost": np.array(out_c, dtype=np.float64),
+            "hops": np.array(out_h, dtype=np.int64),
+            "pred": np.array(out_p, dtype=np.int64),
+            "block": np.full(len(out_o), block, dtype=np.int32),
+        }
+    )
+
+
+def _merge(labels: DataFrame) -> DataFrame:
+    best = F.min(F.struct("cost", "hops", "pred", "step")).alias("_b")
+    return labels.groupBy("origin", "id").agg(best, F.first("block").alias("block")).select(
+        "origin", "id", "_b.cost", "_b.hops", "_b.pred", "_b.step", "block"
+    )
+
+
+def block_shortest_paths(
+    spark: SparkSession,
+    edges: DataFrame,
+    origins: DataFrame,
+    vertex_xy: DataFrame,
+    *,
+    block_size: int = 10000,
+    max_cost: float | None = None,
+    max_supersteps: int | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Least-cost labels from every origin to every vertex it reaches.
+
+    ``edges``: src, dst, link_id, w.  ``origins``: origin.  ``vertex_xy``: id,
+    lon, lat for every vertex (null coordinates allowed).  Returns origin, id,
+    cost, hops, pred, as ``paths.shortest_paths`` does."""
+    n = partitions or shuffle_partitions(spark)
+    blocks = vertex_blocks(vertex_xy, block_size)
+    e = prepare_edges(spark, edges, n)
+    bs = blocks.select(F.col("id").alias("src"), F.col("block").alias("src_block"))
+    bd = blocks.select(F.col("id").alias("dst"), F.col("block").alias("dst_block"))
+    eb = e.join(bs, "src").join(bd, "dst")
+    inner = (
+        eb.where(F.col("src_block") == F.col("dst_block"))
+        .select(F.col("src_block").alias("block"), "src", "dst", "link_id", "w")
+        .repartition(n, "block")
+        .checkpoint(eager=True)
+    )
+    cut = (
+        eb.where(F.col("src_block") != F.col("dst_block"))
+        .select("src", "dst", "link_id", "w", "dst_block")
+        .repartition(n, "src")
+        .checkpoint(eager=True)
+    )
+    seeds = (
+        origins.select(F.col("origin").cast("long").alias("origin"))
+        .distinct()
+        .join(blocks.select(F.col("id").alias("origin"), "block"), "origin", "inner")
+    )
+    state = seeds.select(
+        "origin",
+        F.col("origin").alias("id"),
+        F.lit(0.0).alias("cost"),
+        F.lit(0).cast("long").alias("hops"),
+        F.lit(-1).cast("long").alias("pred"),
+        F.lit(0).alias("step"),
+        "block",
+    ).checkpoint(eager=True)
+    step = 0
+    while True:
+        dirty = state.where(F.col("step") == step).drop("step")
+        if dirty.isEmpty():
+            break
+        if max_supersteps is not None and step >= 2 * max_supersteps:
+            raise PathLimitError(f"no convergence within {max_supersteps} supersteps")
+        active = dirty.select("block", "origin").distinct()
+        bounds = state.join(active, ["block", "origin"], "left_semi").drop("step").withColumn("dirty", F.lit(False))
+        lab = bounds.unionByName(dirty.withColumn("dirty", F.lit(True)))
+        blk_edges = inner.join(active.select("block").distinct(), "block", "left_semi")
+        improved = (
+            lab.groupBy("block")
+            .cogroup(blk_edges.groupBy("block"))
+            .applyInPandas(_block_dijkstra, LABEL_SCHEMA)
+        )
+        if max_cost is not None:
+            improved = improved.where(F.col("cost") <= F.lit(float(max_cost)))
+        changed = dirty.unionByName(improved)
+        c = changed.alias("c")
+        x = cut.alias("x")
+        crossing = c.join(x, F.col("c.id") == F.col("x.src")).select(
+            F.col("c.origin").alias("origin"),
+            F.col("x.dst").alias("id"),
+            (F.col("c.cost") + F.col("x.w")).alias("cost"),
+            (F.col("c.hops") + 1).alias("hops"),
+            F.col("x.link_id").alias("pred"),
+            F.col("x.dst_block").alias("block"),
+        )
+        if max_cost is not None:
+            crossing = crossing.where(F.col("cost") <= F.lit(float(max_cost)))
+        merged = (
+            state.unionByName(improved.withColumn("step", F.lit(step + 1)))
+            .unionByName(crossing.withColumn("step", F.lit(step + 2)))
+        )
+        state = _merge(merged).checkpoint(eager=True)
+        step += 2
+    return state.select("origin", "id", "cost", "hops", "pred")

@@ -486,7 +486,7 @@ def landmark_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fewest links from every vertex to each depot's node."""
     n = ctx.osm_network(spark, data_dir)
     lm = _landmarks(spark, data_dir, n.nodes)
-    r = paths.to_landmarks(spark, n.links, lm, _hops_weight())
+    r = paths.to_landmarks(spark, n.links, lm, _hops_weight(), net_ops.vertices(n.nodes, n.links))
     return r.select("id", "landmark", "hops")
 
 
@@ -494,7 +494,7 @@ def landmark_costs(spark: SparkSession, data_dir: str, cost: str = "distance") -
     """Least weighted cost from every vertex to each depot's node."""
     n = ctx.osm_network(spark, data_dir)
     lm = _landmarks(spark, data_dir, n.nodes)
-    r = paths.to_landmarks(spark, n.links, lm, _weight(cost))
+    r = paths.to_landmarks(spark, n.links, lm, _weight(cost), net_ops.vertices(n.nodes, n.links))
     return r.select("id", "landmark", "cost")
 
 
@@ -503,7 +503,7 @@ def depot_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     n = ctx.osm_network(spark, data_dir)
     snapped = ctx.depot_landmarks(spark, data_dir, n.nodes)
     lm = snapped.select("landmark").distinct()
-    r = paths.to_landmarks(spark, n.links, lm, _weight("travel_time"))
+    r = paths.to_landmarks(spark, n.links, lm, _weight("travel_time"), net_ops.vertices(n.nodes, n.links))
     best = r.groupBy("id").agg(F.min(F.struct("cost", "landmark")).alias("_b")).select(
         "id", F.col("_b.landmark").alias("landmark"), F.col("_b.cost").alias("travel_time")
     )
@@ -538,7 +538,7 @@ def _to_point(spark: SparkSession, data_dir: str, lon, lat, weight, value: str,
     target = ctx.snap_coordinate(nodes, lon, lat)
     lm = spark.range(1).select(F.lit(int(target)).cast("long").alias("landmark"))
     verts = net_ops.vertices(nodes, links)
-    r = paths.to_landmarks(spark, links, lm, weight)
+    r = paths.to_landmarks(spark, links, lm, weight, verts)
     val = r["hops"] if integer else r["cost"]
     per_vertex = r.select("id", "landmark", val.alias(value))
     folder = out_dir or session.work_dir(spark, "to-point")
@@ -576,8 +576,9 @@ def isochrone_from_point(spark: SparkSession, data_dir: str, lon=None, lat=None,
     nodes, links = loaded_network(spark, data_dir)
     src = ctx.snap_coordinate(nodes, lon, lat)
     origin = spark.range(1).select(F.lit(int(src)).cast("long").alias("origin"))
-    labels = paths.shortest_paths(
-        spark, paths.link_edges(links, _weight("travel_time")), origin, max_cost=float(budget_s)
+    xy = paths.vertex_coordinates(links, net_ops.vertices(nodes, links))
+    labels = paths.run_paths(
+        spark, paths.link_edges(links, _weight("travel_time")), origin, xy, max_cost=float(budget_s)
     )
     return labels.select("id", F.col("cost").alias("travel_time"))
 
@@ -601,7 +602,8 @@ def trip_route_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     for k in net_ops.COST_KINDS:
         pairs = r.where((F.col("cost_kind") == k) & F.col("origin_node").isNotNull() & F.col("dest_node").isNotNull())
         origins = pairs.select(F.col("origin_node").alias("origin")).distinct()
-        labels = paths.shortest_paths(spark, paths.link_edges(n.links, _weight(k)), origins)
+        xy = paths.vertex_coordinates(n.links, net_ops.vertices(n.nodes, n.links))
+        labels = paths.run_paths(spark, paths.link_edges(n.links, _weight(k)), origins, xy)
         wanted = pairs.select("origin_node", "dest_node").distinct()
         got = wanted.join(
             labels.select(F.col("origin").alias("origin_node"), F.col("id").alias("dest_node"), "cost"),
