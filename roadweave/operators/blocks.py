@@ -34,13 +34,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, shuffle_partitions
-from .paths import PathLimitError, prepare_edges
+from .paths import PathLimitError, prepare_edges, with_budget
 
 # The per-block function runs in Python workers, which may not have this
 # package installed: ship this module's functions by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LABEL_SCHEMA = "origin long, id long, cost double, hops long, pred long, block int"
+LABEL_SCHEMA = "origin long, id long, cost double, hops long, pred long, block int, budget double"
 
 _GRID_BITS = 30
 
@@ -87,6 +87,7 @@ def _block_dijkstra(labels: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
                 "hops": pd.Series(dtype="int64"),
                 "pred": pd.Series(dtype="int64"),
                 "block": pd.Series(dtype="int32"),
+                "budget": pd.Series(dtype="float64"),
             }
         )
     block = int(labels["block"].iloc[0])
@@ -101,8 +102,9 @@ def _block_dijkstra(labels: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
     adj = {int(v): (int(a), int(b)) for v, a, b in zip(uniq, start, stop)}
     dst_l, w_l, link_l = dst.tolist(), w.tolist(), link.tolist()
 
-    out_o, out_v, out_c, out_h, out_p = [], [], [], [], []
+    out_o, out_v, out_c, out_h, out_p, out_b = [], [], [], [], [], []
     for origin, grp in labels.groupby("origin", sort=False):
+        budget = float(grp["budget"].iloc[0])
         best: dict[int, tuple] = {}
         dirty: set[int] = set()
         for v, c, h, p, d in zip(
@@ -127,6 +129,8 @@ def _block_dijkstra(labels: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
             for k in range(rng[0], rng[1]):
                 d = dst_l[k]
                 cand = (c + w_l[k], h + 1, link_l[k])
+                if cand[0] > budget:
+                    continue
                 cur = best.get(d)
                 if cur is None or cand < cur:
                     best[d] = cand
@@ -139,6 +143,7 @@ def _block_dijkstra(labels: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
             out_c.append(c)
             out_h.append(h)
             out_p.append(p)
+            out_b.append(budget)
     return pd.DataFrame(
         {
             "origin": np.array(out_o, dtype=np.int64),
@@ -147,14 +152,15 @@ def _block_dijkstra(labels: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
             "hops": np.array(out_h, dtype=np.int64),
             "pred": np.array(out_p, dtype=np.int64),
             "block": np.full(len(out_o), block, dtype=np.int32),
+            "budget": np.array(out_b, dtype=np.float64),
         }
     )
 
 
 def _merge(labels: DataFrame) -> DataFrame:
     best = F.min(F.struct("cost", "hops", "pred", "step")).alias("_b")
-    return labels.groupBy("origin", "id").agg(best, F.first("block").alias("block")).select(
-        "origin", "id", "_b.cost", "_b.hops", "_b.pred", "_b.step", "block"
+    return labels.groupBy("origin", "id").agg(best, F.first("block").alias("block"), F.first("budget").alias("budget")).select(
+        "origin", "id", "_b.cost", "_b.hops", "_b.pred", "_b.step", "block", "budget"
     )
 
 
@@ -171,9 +177,11 @@ def block_shortest_paths(
 ) -> DataFrame:
     """Least-cost labels from every origin to every vertex it reaches.
 
-    ``edges``: src, dst, link_id, w.  ``origins``: origin.  ``vertex_xy``: id,
-    lon, lat for every vertex (null coordinates allowed).  Returns origin, id,
-    cost, hops, pred, as ``paths.shortest_paths`` does."""
+    ``edges``: src, dst, link_id, w.  ``origins``: origin and optionally
+    budget, a per-origin cost bound (labels above it are dropped; exact for
+    every label within it).  ``vertex_xy``: id, lon, lat for every vertex (null
+    coordinates allowed).  Returns origin, id, cost, hops, pred, as
+    ``paths.shortest_paths`` does."""
     n = partitions or shuffle_partitions(spark)
     blocks = vertex_blocks(vertex_xy, block_size)
     e = prepare_edges(spark, edges, n)
@@ -193,8 +201,7 @@ def block_shortest_paths(
         .checkpoint(eager=True)
     )
     seeds = (
-        origins.select(F.col("origin").cast("long").alias("origin"))
-        .distinct()
+        with_budget(origins, max_cost)
         .join(blocks.select(F.col("id").alias("origin"), "block"), "origin", "inner")
     )
     state = seeds.select(
@@ -205,6 +212,7 @@ def block_shortest_paths(
         F.lit(-1).cast("long").alias("pred"),
         F.lit(0).alias("step"),
         "block",
+        "budget",
     ).checkpoint(eager=True)
     step = 0
     while True:
@@ -222,8 +230,6 @@ def block_shortest_paths(
             .cogroup(blk_edges.groupBy("block"))
             .applyInPandas(_block_dijkstra, LABEL_SCHEMA)
         )
-        if max_cost is not None:
-            improved = improved.where(F.col("cost") <= F.lit(float(max_cost)))
         changed = dirty.unionByName(improved)
         c = changed.alias("c")
         x = cut.alias("x")
@@ -234,9 +240,8 @@ def block_shortest_paths(
             (F.col("c.hops") + 1).alias("hops"),
             F.col("x.link_id").alias("pred"),
             F.col("x.dst_block").alias("block"),
-        )
-        if max_cost is not None:
-            crossing = crossing.where(F.col("cost") <= F.lit(float(max_cost)))
+            F.col("c.budget").alias("budget"),
+        ).where(F.col("cost") <= F.col("budget"))
         merged = (
             state.unionByName(improved.withColumn("step", F.lit(step + 1)))
             .unionByName(crossing.withColumn("step", F.lit(step + 2)))

@@ -569,7 +569,7 @@ def landmark_csv_sink(spark: SparkSession, data_dir: str, cost: str = "distance"
     return nf.read_landmark_text(spark, folder)
 
 
-def isochrone_from_point(spark: SparkSession, data_dir: str, lon=None, lat=None, budget_s: float = 300.0) -> DataFrame:
+def isochrone_from_point(spark: SparkSession, data_dir: str, lon=None, lat=None, budget_s: float = 120.0) -> DataFrame:
     """Vertices reachable from a snapped point within a travel-time budget."""
     if lon is None or lat is None:
         lon, lat = ctx.first_depot(spark, data_dir)
@@ -599,18 +599,12 @@ def trip_route_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     kind = F.when(F.col("cost_type").isNull(), F.lit("distance")).when(kind.isin("distance", "travel_time"), kind)
     r = req.select("request_id", kind.alias("cost_kind")).join(o, "request_id").join(d, "request_id")
     answers = []
+    verts = net_ops.vertices(n.nodes, n.links)
+    lm = _landmarks(spark, data_dir, n.nodes)
     for k in net_ops.COST_KINDS:
         pairs = r.where((F.col("cost_kind") == k) & F.col("origin_node").isNotNull() & F.col("dest_node").isNotNull())
-        origins = pairs.select(F.col("origin_node").alias("origin")).distinct()
-        xy = paths.vertex_coordinates(n.links, net_ops.vertices(n.nodes, n.links))
-        labels = paths.run_paths(spark, paths.link_edges(n.links, _weight(k)), origins, xy)
-        wanted = pairs.select("origin_node", "dest_node").distinct()
-        got = wanted.join(
-            labels.select(F.col("origin").alias("origin_node"), F.col("id").alias("dest_node"), "cost"),
-            ["origin_node", "dest_node"],
-            "inner",
-        ).select("origin_node", "dest_node", F.lit(k).alias("cost_kind"), "cost")
-        answers.append(got)
+        got = paths.pair_costs(spark, n.links, pairs, _weight(k), lm, verts)
+        answers.append(got.select("origin_node", "dest_node", F.lit(k).alias("cost_kind"), "cost"))
     found = answers[0].unionByName(answers[1])
     return r.join(found, ["origin_node", "dest_node", "cost_kind"], "left").select(
         "request_id", "origin_node", "dest_node", "cost_kind", "cost"
