@@ -86,84 +86,94 @@ def trim(points: Column, f: Column, g: Column, a: Column, b: Column) -> Column:
     return F.when(f >= g, F.lit(None)).when((f == 0) & (g == 1), points).otherwise(cut)
 
 
-def nearest_on_line(plon: Column, plat: Column, points: Column, c: Column) -> Column:
-    """Least distance from P to the line's segments in a plane with longitudes
-    scaled by ``c`` (see ``line_factor``), in scaled degrees; a one-point line
-    gives the distance to its point."""
-    n = F.size(points)
-    idx = F.when(n >= 2, F.sequence(F.lit(0), n - 2)).otherwise(F.array(F.lit(0)))
-
-    def seg(i):
-        a = points[i]
-        b = F.when(n >= 2, points[i + 1]).otherwise(points[i])
-        return geo.segment_foot(plon, plat, a["lon"], a["lat"], b["lon"], b["lat"], c)["dist"]
-
-    return F.array_min(F.transform(idx, seg))
-
-
-def nearest_segment(plon: Column, plat: Column, points: Column) -> Column:
-    """``struct<dist, segment, t>`` of the segment nearest to P, with a factor per
-    segment (cosine of the mean latitude of P and the segment's ends); the
-    first segment wins ties.  Segments are 1-based."""
-    n = F.size(points)
-
-    def seg(i):
-        a, b = points[i], points[i + 1]
-        c = geo.cos_deg((plat + a["lat"] + b["lat"]) / 3.0)
-        foot = geo.segment_foot(plon, plat, a["lon"], a["lat"], b["lon"], b["lat"], c)
-        return F.struct(foot["dist"].alias("dist"), (i + 1).alias("segment"), foot["t"].alias("t"))
-
-    # min over (dist, segment): least distance, first segment on ties
-    return F.array_min(F.transform(F.sequence(F.lit(0), n - 2), seg))
-
-
-def project(plon: Column, plat: Column, points: Column, cum: Column, best: Column) -> Column:
-    """Foot of P on the line from its nearest segment ``best``:
-    ``struct<segment, lon, lat, distance_m, offset_m, fraction>``."""
-    i = best["segment"] - 1
-    a, b = points[i], points[i + 1]
-    t = best["t"]
-    total = F.element_at(cum, -1)
-    offset = cum[i] + t * _seg_len(a, b)
-    return F.struct(
-        best["segment"].alias("segment"),
-        (a["lon"] + t * (b["lon"] - a["lon"])).alias("lon"),
-        (a["lat"] + t * (b["lat"] - a["lat"])).alias("lat"),
-        (F.lit(K) * best["dist"]).alias("distance_m"),
-        offset.alias("offset_m"),
-        F.when(total == 0, F.lit(0.0)).otherwise(offset / total).alias("fraction"),
+def line_segments(polylines: DataFrame, min_points: int = 1) -> DataFrame:
+    """One row per segment of each line with at least ``min_points`` points:
+    way_id, seg (1-based), a_lon, a_lat, b_lon, b_lat, before_m (running
+    length before the segment, summed in point order), seg_m (its own length),
+    total_m, lat_sum (sum of the line's latitudes) and n_points.  A one-point
+    line gives one segment from the point to itself.
+
+    Per-line arrays are computed once per line; everything per segment is a
+    plain column, so the distance math runs in generated code."""
+    n = F.size("points")
+    lines = polylines.where(F.col("points").isNotNull() & (n >= F.lit(max(1, int(min_points))))).select(
+        "way_id",
+        "points",
+        n.alias("n_points"),
+        cumulative_lengths(F.col("points")).alias("_cum"),
+        F.aggregate("points", F.lit(0.0), lambda acc, p: acc + p["lat"]).alias("lat_sum"),
     )
-
-
-def _hinted(pings: DataFrame, polylines: DataFrame) -> DataFrame:
-    return pings.join(
-        polylines.select(F.col("way_id").alias("road_hint"), "points"), "road_hint", "inner"
+    idx = F.when(F.col("n_points") >= 2, F.sequence(F.lit(0), F.col("n_points") - 2)).otherwise(F.array(F.lit(0)))
+    segs = lines.select("*", F.explode(idx).alias("_i"))
+    a = F.col("points")[F.col("_i")]
+    b = F.when(F.col("n_points") >= 2, F.col("points")[F.col("_i") + 1]).otherwise(a)
+    segs = segs.select(
+        "way_id",
+        (F.col("_i") + 1).alias("seg"),
+        a["lon"].alias("a_lon"),
+        a["lat"].alias("a_lat"),
+        b["lon"].alias("b_lon"),
+        b["lat"].alias("b_lat"),
+        F.col("_cum")[F.col("_i")].alias("before_m"),
+        F.element_at("_cum", -1).alias("total_m"),
+        "lat_sum",
+        "n_points",
     )
-
-
-def line_factor(plat: Column, points: Column) -> Column:
-    """Cosine of the mean latitude of P and all the line's points."""
-    lat_sum = F.aggregate(points, F.lit(0.0), lambda acc, p: acc + p["lat"])
-    return geo.cos_deg((plat + lat_sum) / (F.size(points) + 1))
+    return segs.withColumn("seg_m", geo.planar_metres("a_lon", "a_lat", "b_lon", "b_lat"))
 
 
 def point_line_distances(pings: DataFrame, polylines: DataFrame) -> DataFrame:
-    """Distance from each ping (ping_id, lon, lat, road_hint) to its hinted line.
-    Intermediate arrays are separate columns, so each is computed once per row."""
-    j = _hinted(pings, polylines).withColumn("_c", line_factor(F.col("lat"), F.col("points")))
-    d = nearest_on_line(F.col("lon"), F.col("lat"), F.col("points"), F.col("_c"))
-    return j.select("ping_id", F.col("road_hint").alias("way_id"), (F.lit(K) * d).alias("distance_m"))
+    """Distance from each ping (ping_id, lon, lat, road_hint) to its hinted line,
+    with one factor per line: the cosine of the mean latitude of the ping and
+    all the line's points.  Pings meet their line's segments in an equi-join on
+    the way id (AQE splits a hot way), and the least distance per ping is a
+    partially aggregated minimum."""
+    segs = line_segments(polylines).withColumnRenamed("way_id", "road_hint")
+    j = pings.join(segs, "road_hint", "inner")
+    c = geo.cos_deg((F.col("lat") + F.col("lat_sum")) / (F.col("n_points") + 1))
+    foot = geo.segment_foot("lon", "lat", "a_lon", "a_lat", "b_lon", "b_lat", c)
+    best = j.groupBy("ping_id", "road_hint").agg(F.min(foot["dist"]).alias("_d"))
+    return best.select("ping_id", F.col("road_hint").alias("way_id"), (F.lit(K) * F.col("_d")).alias("distance_m"))
 
 
 def project_onto_lines(pings: DataFrame, polylines: DataFrame) -> DataFrame:
     """Foot, segment, offset and fraction of each ping on its hinted line (lines
-    of at least two points)."""
-    lines = polylines.where(F.size("points") >= 2)
-    j = _hinted(pings, lines).withColumn("_cum", cumulative_lengths(F.col("points")))
-    j = j.withColumn("_best", nearest_segment(F.col("lon"), F.col("lat"), F.col("points")))
-    pr = project(F.col("lon"), F.col("lat"), F.col("points"), F.col("_cum"), F.col("_best"))
-    return j.select(F.col("ping_id"), F.col("road_hint").alias("way_id"), pr.alias("_p")).select(
-        "ping_id", "way_id", "_p.segment", "_p.lon", "_p.lat", "_p.distance_m", "_p.offset_m", "_p.fraction"
+    of at least two points).  Each segment uses the cosine of the mean latitude
+    of the ping and the segment's ends; the first segment with the least
+    distance wins (``min`` over (distance, segment))."""
+    segs = line_segments(polylines, 2).withColumnRenamed("way_id", "road_hint")
+    j = pings.join(segs, "road_hint", "inner")
+    c = geo.cos_deg((F.col("lat") + F.col("a_lat") + F.col("b_lat")) / 3.0)
+    foot = geo.segment_foot("lon", "lat", "a_lon", "a_lat", "b_lon", "b_lat", c)
+    scored = j.select(
+        "ping_id",
+        "road_hint",
+        F.struct(
+            foot["dist"].alias("dist"),
+            F.col("seg"),
+            foot["t"].alias("t"),
+            "a_lon",
+            "a_lat",
+            "b_lon",
+            "b_lat",
+            "before_m",
+            "seg_m",
+            "total_m",
+        ).alias("_s"),
+    )
+    best = scored.groupBy("ping_id", "road_hint").agg(F.min("_s").alias("_b"))
+    t = F.col("_b.t")
+    offset = F.col("_b.before_m") + t * F.col("_b.seg_m")
+    total = F.col("_b.total_m")
+    return best.select(
+        "ping_id",
+        F.col("road_hint").alias("way_id"),
+        F.col("_b.seg").alias("segment"),
+        (F.col("_b.a_lon") + t * (F.col("_b.b_lon") - F.col("_b.a_lon"))).alias("lon"),
+        (F.col("_b.a_lat") + t * (F.col("_b.b_lat") - F.col("_b.a_lat"))).alias("lat"),
+        (F.lit(K) * F.col("_b.dist")).alias("distance_m"),
+        offset.alias("offset_m"),
+        F.when(total == 0, F.lit(0.0)).otherwise(offset / total).alias("fraction"),
     )
 
 

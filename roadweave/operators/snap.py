@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geo
+from ..session import checkpoint_dir
 from . import grid
 
 K = geo.METRES_PER_DEGREE
@@ -60,15 +61,27 @@ def nearest_node(
     """Snap probes to the nearest node inside the first non-empty box of a growing
     series.  ``probes``: probe_id, p_lon, p_lat (null coordinates allowed);
     ``nodes``: id, lon, lat.  One row per probe: probe_id, node_id, distance_m,
-    both null when the coordinates are null or every box is empty.  Only probes
-    left unmatched go on to the next, larger box."""
-    located = probes.where(F.col("p_lon").isNotNull() & F.col("p_lat").isNotNull())
-    remaining = located
+    both null when the coordinates are null or every box is empty.
+
+    Only probes left unmatched go on to the next, larger box.  Each attempt's
+    matches are checkpointed, so later attempts do not recompute earlier ones
+    and the remaining probes are a cheap anti-join."""
+    spark = probes.sparkSession
+    checkpoint_dir(spark)
+    remaining = (
+        probes.where(F.col("p_lon").isNotNull() & F.col("p_lat").isNotNull())
+        .select("probe_id", "p_lon", "p_lat")
+        .checkpoint(eager=True)
+    )
     found = None
-    for d in attempt_distances(first, attempts, factor):
-        hit = nearest_in_box(remaining, nodes, d)
+    sizes = attempt_distances(first, attempts, factor)
+    for i, d in enumerate(sizes):
+        hit = nearest_in_box(remaining, nodes, d).checkpoint(eager=True)
         found = hit if found is None else found.unionByName(hit)
-        remaining = remaining.join(hit.select("probe_id"), "probe_id", "left_anti")
+        if i + 1 < len(sizes):
+            remaining = remaining.join(hit.select("probe_id"), "probe_id", "left_anti").checkpoint(eager=True)
+            if remaining.isEmpty():
+                break
     all_probes = probes.select("probe_id")
     if found is None:
         return all_probes.select("probe_id", F.lit(None).cast("long").alias("node_id"), F.lit(None).cast("double").alias("distance_m"))
