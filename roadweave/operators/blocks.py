@@ -3,9 +3,9 @@ across them.
 
 Plain relaxation needs one round per link of the longest least-cost path, and
 road networks have paths thousands of links long (every shape point is a
-vertex).  Here the vertices are cut into spatially compact blocks of bounded
-size: a Z-order key of the coordinates is range-partitioned into balanced
-ranges, so a dense city is split into more blocks rather than one hot block.
+vertex).  Here the vertices are cut into rectangular blocks of bounded size,
+balanced by count, so a dense city is split into more blocks rather than one
+hot block.
 Each superstep
 
 1. runs, for every block holding labels that changed, a Dijkstra over the
@@ -25,6 +25,7 @@ follows the number of block boundaries a path crosses.
 from __future__ import annotations
 
 import heapq
+import math
 import sys
 
 import numpy as np
@@ -45,116 +46,142 @@ LABEL_SCHEMA = "origin long, id long, cost double, hops long, pred long, block i
 _GRID_BITS = 30
 
 
-def zorder_key(lon: Column, lat: Column) -> Column:
-    """Interleave the bits of quantized longitude and latitude into one long, so
-    that nearby points get nearby keys."""
-    scale = (1 << _GRID_BITS) - 1
-    x = F.floor((F.least(F.greatest(lon, F.lit(-180.0)), F.lit(180.0)) + 180.0) / 360.0 * scale).cast("long")
-    y = F.floor((F.least(F.greatest(lat, F.lit(-90.0)), F.lit(90.0)) + 90.0) / 180.0 * scale).cast("long")
-    key = F.lit(0).cast("long")
-    for i in range(_GRID_BITS):
-        key = key.bitwiseOR(F.shiftleft(F.shiftright(x, i).bitwiseAND(1), 2 * i))
-        key = key.bitwiseOR(F.shiftleft(F.shiftright(y, i).bitwiseAND(1), 2 * i + 1))
-    return key
+MIN_AUTO_BLOCK = 200_000
+MAX_AUTO_BLOCK = 500_000
 
 
-def vertex_blocks(vertex_xy: DataFrame, block_size: int = 10000) -> DataFrame:
-    """id, block: balanced, spatially compact blocks of about ``block_size``
-    vertices.  Vertices without coordinates are spread by hash."""
+def auto_block_size(total: int, parallelism: int) -> int:
+    """About two blocks per core, each between 200k and 500k vertices: large
+    enough that few supersteps are needed, small enough that one block's edges
+    and labels fit comfortably in one task."""
+    per_core = -(-int(total) // max(1, 2 * int(parallelism)))
+    return max(MIN_AUTO_BLOCK, min(MAX_AUTO_BLOCK, per_core))
+
+
+def vertex_blocks(vertex_xy: DataFrame, block_size: int | None = None) -> DataFrame:
+    """id, block: balanced rectangular blocks of about ``block_size`` vertices
+    (chosen from the vertex count and the cluster's parallelism when not
+    given).
+
+    Longitudes are cut into strips at approximate quantiles (a handful of
+    numbers reach the driver), then each strip is cut into latitude ranges by
+    range partitioning on (strip, lat), which balances block sizes by count: a
+    dense city gets more, smaller blocks.  Rectangles keep block boundaries
+    short, so least-cost paths cross few of them.  Vertices without
+    coordinates are spread by hash over the blocks."""
     spark = vertex_xy.sparkSession
+    checkpoint_dir(spark)
+    vertex_xy = vertex_xy.checkpoint(eager=True)
     total = vertex_xy.count()
+    if block_size is None:
+        block_size = auto_block_size(total, spark.sparkContext.defaultParallelism)
     nblocks = max(1, -(-total // max(1, int(block_size))))
+    strips = max(1, int(round(math.sqrt(nblocks))))
+    located = F.col("lon").isNotNull() & F.col("lat").isNotNull()
+    cuts = []
+    if strips > 1:
+        qs = [i / strips for i in range(1, strips)]
+        cuts = sorted(set(vertex_xy.where(located).approxQuantile("lon", qs, 1e-4)))
+    strip = F.lit(0)
+    for c in cuts:
+        strip = strip + F.when(F.col("lon") > F.lit(float(c)), F.lit(1)).otherwise(F.lit(0))
     keyed = vertex_xy.select(
         "id",
-        F.when(
-            F.col("lon").isNotNull() & F.col("lat").isNotNull(), zorder_key(F.col("lon"), F.col("lat"))
-        ).otherwise(F.lit(-1) - F.pmod(F.xxhash64("id"), F.lit(1 << 40))).alias("_z"),
+        F.when(located, strip).otherwise(F.lit(-1)).alias("_s"),
+        F.when(located, F.col("lat")).otherwise(F.pmod(F.xxhash64("id"), F.lit(1 << 30)).cast("double")).alias("_y"),
     )
-    blocks = keyed.repartitionByRange(nblocks, "_z", "id").select("id", F.spark_partition_id().alias("block"))
-    checkpoint_dir(spark)
+    blocks = keyed.repartitionByRange(nblocks, "_s", "_y", "id").select("id", F.spark_partition_id().alias("block"))
     return blocks.checkpoint(eager=True)
 
 
+_EMPTY = {
+    "origin": "int64",
+    "id": "int64",
+    "cost": "float64",
+    "hops": "int64",
+    "pred": "int64",
+    "block": "int32",
+    "budget": "float64",
+}
+
+
+def _empty_labels() -> pd.DataFrame:
+    return pd.DataFrame({c: pd.Series(dtype=t) for c, t in _EMPTY.items()})
+
+
 def _block_dijkstra(labels: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
     """Dijkstra inside one block for every origin with a changed label.  Emits
-    the labels it improves (strictly, by (cost, hops, pred))."""
+    the labels it improves (strictly, by (cost, hops, pred)); never a label
+    above the origin's budget."""
     if labels.empty or edges.empty or not labels["dirty"].any():
-        return pd.DataFrame(
-            {
-                "origin": pd.Series(dtype="int64"),
-                "id": pd.Series(dtype="int64"),
-                "cost": pd.Series(dtype="float64"),
-                "hops": pd.Series(dtype="int64"),
-                "pred": pd.Series(dtype="int64"),
-                "block": pd.Series(dtype="int32"),
-                "budget": pd.Series(dtype="float64"),
-            }
-        )
+        return _empty_labels()
     block = int(labels["block"].iloc[0])
-    src = edges["src"].to_numpy(np.int64)
+    # local vertex indices 0..n-1 over edge ends and labelled vertices
+    ids = np.unique(
+        np.concatenate([edges["src"].to_numpy(np.int64), edges["dst"].to_numpy(np.int64), labels["id"].to_numpy(np.int64)])
+    )
+    src = np.searchsorted(ids, edges["src"].to_numpy(np.int64))
     order = np.argsort(src, kind="stable")
     src = src[order]
-    dst = edges["dst"].to_numpy(np.int64)[order]
-    w = edges["w"].to_numpy(np.float64)[order]
-    link = edges["link_id"].to_numpy(np.int64)[order]
-    uniq, start = np.unique(src, return_index=True)
-    stop = np.append(start[1:], len(src))
-    adj = {int(v): (int(a), int(b)) for v, a, b in zip(uniq, start, stop)}
-    dst_l, w_l, link_l = dst.tolist(), w.tolist(), link.tolist()
-
-    out_o, out_v, out_c, out_h, out_p, out_b = [], [], [], [], [], []
-    for origin, grp in labels.groupby("origin", sort=False):
+    dst_l = np.searchsorted(ids, edges["dst"].to_numpy(np.int64))[order].tolist()
+    w_l = edges["w"].to_numpy(np.float64)[order].tolist()
+    link_l = edges["link_id"].to_numpy(np.int64)[order].tolist()
+    start = np.searchsorted(src, np.arange(len(ids)), side="left").tolist()
+    stop = np.searchsorted(src, np.arange(len(ids)), side="right").tolist()
+    n = len(ids)
+    inf = float("inf")
+
+    frames = []
+    lab_v = np.searchsorted(ids, labels["id"].to_numpy(np.int64))
+    for origin, grp in labels.assign(_v=lab_v).groupby("origin", sort=False):
         budget = float(grp["budget"].iloc[0])
-        best: dict[int, tuple] = {}
-        dirty: set[int] = set()
+        cost = [inf] * n
+        hops = [0] * n
+        pred = [0] * n
+        seen = [False] * n
+        dirty = []
         for v, c, h, p, d in zip(
-            grp["id"].tolist(), grp["cost"].tolist(), grp["hops"].tolist(), grp["pred"].tolist(), grp["dirty"].tolist()
+            grp["_v"].tolist(), grp["cost"].tolist(), grp["hops"].tolist(), grp["pred"].tolist(), grp["dirty"].tolist()
         ):
-            lab = (c, h, p)
-            cur = best.get(v)
-            if cur is None or lab < cur:
-                best[v] = lab
+            if not seen[v] or (c, h, p) < (cost[v], hops[v], pred[v]):
+                cost[v], hops[v], pred[v], seen[v] = c, h, p, True
             if d:
-                dirty.add(v)
-        heap = [(best[v][0], best[v][1], best[v][2], v) for v in dirty]
+                dirty.append(v)
+        heap = [(cost[v], hops[v], pred[v], v) for v in set(dirty)]
         heapq.heapify(heap)
-        improved: set[int] = set()
+        improved = set()
+        pop, push = heapq.heappop, heapq.heappush
         while heap:
-            c, h, p, v = heapq.heappop(heap)
-            if best.get(v) != (c, h, p):
-                continue
-            rng = adj.get(v)
-            if rng is None:
+            c, h, p, v = pop(heap)
+            if c != cost[v] or h != hops[v] or p != pred[v]:
                 continue
-            for k in range(rng[0], rng[1]):
-                d = dst_l[k]
-                cand = (c + w_l[k], h + 1, link_l[k])
-                if cand[0] > budget:
+            h1 = h + 1
+            for k in range(start[v], stop[v]):
+                c1 = c + w_l[k]
+                if c1 > budget:
                     continue
-                cur = best.get(d)
-                if cur is None or cand < cur:
-                    best[d] = cand
+                d = dst_l[k]
+                cd = cost[d]
+                if not seen[d] or c1 < cd or (c1 == cd and (h1 < hops[d] or (h1 == hops[d] and link_l[k] < pred[d]))):
+                    cost[d], hops[d], pred[d], seen[d] = c1, h1, link_l[k], True
                     improved.add(d)
-                    heapq.heappush(heap, (cand[0], cand[1], cand[2], d))
-        for v in improved:
-            c, h, p = best[v]
-            out_o.append(origin)
-            out_v.append(v)
-            out_c.append(c)
-            out_h.append(h)
-            out_p.append(p)
-            out_b.append(budget)
-    return pd.DataFrame(
-        {
-            "origin": np.array(out_o, dtype=np.int64),
-            "id": np.array(out_v, dtype=np.int64),
-            "cost": np.array(out_c, dtype=np.float64),
-            "hops": np.array(out_h, dtype=np.int64),
-            "pred": np.array(out_p, dtype=np.int64),
-            "block": np.full(len(out_o), block, dtype=np.int32),
-            "budget": np.array(out_b, dtype=np.float64),
-        }
-    )
+                    push(heap, (c1, h1, link_l[k], d))
+        if improved:
+            idx = np.fromiter(improved, dtype=np.int64, count=len(improved))
+            frames.append(
+                pd.DataFrame(
+                    {
+                        "origin": np.full(len(idx), origin, dtype=np.int64),
+                        "id": ids[idx],
+                        "cost": np.array(cost, dtype=np.float64)[idx],
+                        "hops": np.array(hops, dtype=np.int64)[idx],
+                        "pred": np.array(pred, dtype=np.int64)[idx],
+                        "block": np.full(len(idx), block, dtype=np.int32),
+                        "budget": np.full(len(idx), budget, dtype=np.float64),
+                    }
+                )
+            )
+    return pd.concat(frames, ignore_index=True) if frames else _empty_labels()
 
 
 def _merge(labels: DataFrame) -> DataFrame:
@@ -170,7 +197,7 @@ def block_shortest_paths(
     origins: DataFrame,
     vertex_xy: DataFrame,
     *,
-    block_size: int = 10000,
+    block_size: int | None = None,
     max_cost: float | None = None,
     max_supersteps: int | None = None,
     partitions: int | None = None,
@@ -188,10 +215,20 @@ def block_shortest_paths(
     bs = blocks.select(F.col("id").alias("src"), F.col("block").alias("src_block"))
     bd = blocks.select(F.col("id").alias("dst"), F.col("block").alias("dst_block"))
     eb = e.join(bs, "src").join(bd, "dst")
+    seeds = (
+        with_budget(origins, max_cost)
+        .join(blocks.select(F.col("id").alias("origin"), "block"), "origin", "inner")
+        .checkpoint(eager=True)
+    )
+    # Origins of one block are split over ``batches`` tasks when there are fewer
+    # blocks than cores; each batch gets its own copy of the block's edges.
+    nblocks = (blocks.agg(F.max("block")).first()[0] or 0) + 1
+    batches = max(1, min(seeds.count(), spark.sparkContext.defaultParallelism // nblocks))
     inner = (
         eb.where(F.col("src_block") == F.col("dst_block"))
         .select(F.col("src_block").alias("block"), "src", "dst", "link_id", "w")
-        .repartition(n, "block")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+        .repartition(n, "block", "part")
         .checkpoint(eager=True)
     )
     cut = (
@@ -200,10 +237,6 @@ def block_shortest_paths(
         .repartition(n, "src")
         .checkpoint(eager=True)
     )
-    seeds = (
-        with_budget(origins, max_cost)
-        .join(blocks.select(F.col("id").alias("origin"), "block"), "origin", "inner")
-    )
     state = seeds.select(
         "origin",
         F.col("origin").alias("id"),
@@ -221,13 +254,14 @@ def block_shortest_paths(
             break
         if max_supersteps is not None and step >= 2 * max_supersteps:
             raise PathLimitError(f"no convergence within {max_supersteps} supersteps")
+        part = F.pmod(F.xxhash64("origin"), F.lit(batches)).cast("int")
         active = dirty.select("block", "origin").distinct()
         bounds = state.join(active, ["block", "origin"], "left_semi").drop("step").withColumn("dirty", F.lit(False))
-        lab = bounds.unionByName(dirty.withColumn("dirty", F.lit(True)))
-        blk_edges = inner.join(active.select("block").distinct(), "block", "left_semi")
+        lab = bounds.unionByName(dirty.withColumn("dirty", F.lit(True))).withColumn("part", part)
+        blk_edges = inner.join(active.select("block", part.alias("part")).distinct(), ["block", "part"], "left_semi")
         improved = (
-            lab.groupBy("block")
-            .cogroup(blk_edges.groupBy("block"))
+            lab.groupBy("block", "part")
+            .cogroup(blk_edges.groupBy("block", "part"))
             .applyInPandas(_block_dijkstra, LABEL_SCHEMA)
         )
         changed = dirty.unionByName(improved)

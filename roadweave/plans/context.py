@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import network as net_ops
 from ..operators import regions, snap
+from ..session import checkpoint_dir
 from ..sources import tables
 
 
@@ -19,6 +20,15 @@ def osm_network(spark: SparkSession, data_dir: str) -> net_ops.OsmNetwork:
     return net_ops.OsmNetwork(tables.read_osm_nodes(spark, data_dir), tables.read_osm_ways(spark, data_dir))
 
 
+def materialized_network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The converted network's nodes and links, checkpointed once so that jobs
+    scanning them several times (snapping, block assignment, edges) do not
+    repeat the conversion."""
+    checkpoint_dir(spark)
+    n = osm_network(spark, data_dir)
+    return n.nodes.checkpoint(eager=True), n.links.checkpoint(eager=True)
+
+
 def node_points(nodes: DataFrame) -> DataFrame:
     """Network nodes flattened to id, lon, lat."""
     return nodes.select("id", F.col("point.lon").alias("lon"), F.col("point.lat").alias("lat"))

@@ -363,9 +363,10 @@ def _written_network(spark: SparkSession, data_dir: str, fmt: str = "json") -> t
     return folder, n
 
 
-def loaded_network(spark: SparkSession, data_dir: str, fmt: str = "json") -> tuple[DataFrame, DataFrame]:
+def loaded_network(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
     """Convert, write and load the network back with declared schemas.  The
-    written files also cut the lineage that the routing loop builds on."""
+    written files also cut the lineage that the routing loop builds on;
+    Parquet is the default because every later step scans it again."""
     folder, _ = _written_network(spark, data_dir, fmt)
     return nf.read_network(spark, folder, fmt)
 
@@ -466,16 +467,16 @@ def _source_vertex(spark: SparkSession, data_dir: str, nodes: DataFrame) -> int:
 
 def sssp_distance(spark: SparkSession, data_dir: str, source: int | None = None) -> DataFrame:
     """Least metres from one vertex (default: the first depot's node) to every vertex."""
-    n = ctx.osm_network(spark, data_dir)
-    src = _source_vertex(spark, data_dir, n.nodes) if source is None else source
-    return paths.path_tree(spark, n.links, net_ops.vertices(n.nodes, n.links), src, _weight("distance"))
+    nodes, links = ctx.materialized_network(spark, data_dir)
+    src = _source_vertex(spark, data_dir, nodes) if source is None else source
+    return paths.path_tree(spark, links, net_ops.vertices(nodes, links), src, _weight("distance"))
 
 
 def sssp_travel_time(spark: SparkSession, data_dir: str, source: int | None = None) -> DataFrame:
     """Least travel time in seconds from one vertex to every vertex."""
-    n = ctx.osm_network(spark, data_dir)
-    src = _source_vertex(spark, data_dir, n.nodes) if source is None else source
-    return paths.path_tree(spark, n.links, net_ops.vertices(n.nodes, n.links), src, _weight("travel_time"))
+    nodes, links = ctx.materialized_network(spark, data_dir)
+    src = _source_vertex(spark, data_dir, nodes) if source is None else source
+    return paths.path_tree(spark, links, net_ops.vertices(nodes, links), src, _weight("travel_time"))
 
 
 def _landmarks(spark: SparkSession, data_dir: str, nodes: DataFrame) -> DataFrame:
@@ -484,26 +485,26 @@ def _landmarks(spark: SparkSession, data_dir: str, nodes: DataFrame) -> DataFram
 
 def landmark_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fewest links from every vertex to each depot's node."""
-    n = ctx.osm_network(spark, data_dir)
-    lm = _landmarks(spark, data_dir, n.nodes)
-    r = paths.to_landmarks(spark, n.links, lm, _hops_weight(), net_ops.vertices(n.nodes, n.links))
+    nodes, links = ctx.materialized_network(spark, data_dir)
+    lm = _landmarks(spark, data_dir, nodes)
+    r = paths.to_landmarks(spark, links, lm, _hops_weight(), net_ops.vertices(nodes, links))
     return r.select("id", "landmark", "hops")
 
 
 def landmark_costs(spark: SparkSession, data_dir: str, cost: str = "distance") -> DataFrame:
     """Least weighted cost from every vertex to each depot's node."""
-    n = ctx.osm_network(spark, data_dir)
-    lm = _landmarks(spark, data_dir, n.nodes)
-    r = paths.to_landmarks(spark, n.links, lm, _weight(cost), net_ops.vertices(n.nodes, n.links))
+    nodes, links = ctx.materialized_network(spark, data_dir)
+    lm = _landmarks(spark, data_dir, nodes)
+    r = paths.to_landmarks(spark, links, lm, _weight(cost), net_ops.vertices(nodes, links))
     return r.select("id", "landmark", "cost")
 
 
 def depot_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vertex, the depot reachable in the least travel time."""
-    n = ctx.osm_network(spark, data_dir)
-    snapped = ctx.depot_landmarks(spark, data_dir, n.nodes)
+    nodes, links = ctx.materialized_network(spark, data_dir)
+    snapped = ctx.depot_landmarks(spark, data_dir, nodes).checkpoint(eager=True)
     lm = snapped.select("landmark").distinct()
-    r = paths.to_landmarks(spark, n.links, lm, _weight("travel_time"), net_ops.vertices(n.nodes, n.links))
+    r = paths.to_landmarks(spark, links, lm, _weight("travel_time"), net_ops.vertices(nodes, links))
     best = r.groupBy("id").agg(F.min(F.struct("cost", "landmark")).alias("_b")).select(
         "id", F.col("_b.landmark").alias("landmark"), F.col("_b.cost").alias("travel_time")
     )
@@ -562,10 +563,12 @@ def cost_to_point(
 
 def landmark_csv_sink(spark: SparkSession, data_dir: str, cost: str = "distance") -> DataFrame:
     """Landmark costs of every vertex formatted as text, written as CSV and read back."""
-    n = ctx.osm_network(spark, data_dir)
-    costs = landmark_costs(spark, data_dir, cost)
+    nodes, links = ctx.materialized_network(spark, data_dir)
+    lm = _landmarks(spark, data_dir, nodes)
+    verts = net_ops.vertices(nodes, links)
+    costs = paths.to_landmarks(spark, links, lm, _weight(cost), verts).select("id", "landmark", "cost")
     folder = session.work_dir(spark, "landmarks")
-    nf.write_landmark_text(nf.landmark_text(costs, net_ops.vertices(n.nodes, n.links), "cost"), folder)
+    nf.write_landmark_text(nf.landmark_text(costs, verts, "cost"), folder)
     return nf.read_landmark_text(spark, folder)
 
 
@@ -586,8 +589,8 @@ def isochrone_from_point(spark: SparkSession, data_dir: str, lon=None, lat=None,
 def trip_route_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least cost from every trip request's snapped origin to its snapped
     destination, by the requested cost kind."""
-    n = ctx.osm_network(spark, data_dir)
-    pts = ctx.node_points(n.nodes)
+    nodes, links = ctx.materialized_network(spark, data_dir)
+    pts = ctx.node_points(nodes)
     req = tables.read_trip_requests(spark, data_dir)
     o = snap.nearest_node(_request_probes(spark, data_dir, "origin"), pts).select(
         F.col("probe_id").alias("request_id"), F.col("node_id").alias("origin_node")
@@ -598,12 +601,13 @@ def trip_route_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     kind = F.lower(F.trim(F.col("cost_type")))
     kind = F.when(F.col("cost_type").isNull(), F.lit("distance")).when(kind.isin("distance", "travel_time"), kind)
     r = req.select("request_id", kind.alias("cost_kind")).join(o, "request_id").join(d, "request_id")
+    r = r.checkpoint(eager=True)
     answers = []
-    verts = net_ops.vertices(n.nodes, n.links)
-    lm = _landmarks(spark, data_dir, n.nodes)
+    verts = net_ops.vertices(nodes, links)
+    lm = _landmarks(spark, data_dir, nodes).checkpoint(eager=True)
     for k in net_ops.COST_KINDS:
         pairs = r.where((F.col("cost_kind") == k) & F.col("origin_node").isNotNull() & F.col("dest_node").isNotNull())
-        got = paths.pair_costs(spark, n.links, pairs, _weight(k), lm, verts)
+        got = paths.pair_costs(spark, links, pairs, _weight(k), lm, verts)
         answers.append(got.select("origin_node", "dest_node", F.lit(k).alias("cost_kind"), "cost"))
     found = answers[0].unionByName(answers[1])
     return r.join(found, ["origin_node", "dest_node", "cost_kind"], "left").select(
