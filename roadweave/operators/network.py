@@ -48,8 +48,14 @@ def current_rows(df: DataFrame, key: str, version: str, keep: list[str]) -> Data
 
 
 def current_nodes(osm_nodes: DataFrame) -> DataFrame:
-    """id, latitude, longitude of each node's current row (nulls kept)."""
-    return current_rows(osm_nodes, "id", "version", ["latitude", "longitude"])
+    """id, latitude, longitude of each node's current row (nulls kept).
+
+    One ``max_by`` per coordinate keeps the aggregation buffers fixed-width, so
+    Spark hash-aggregates (with a map-side partial step) instead of sorting the
+    largest input; rows tied on version are copies, so both picks agree."""
+    return osm_nodes.groupBy("id").agg(
+        F.max_by("latitude", "version").alias("latitude"), F.max_by("longitude", "version").alias("longitude")
+    )
 
 
 def current_ways(osm_ways: DataFrame) -> DataFrame:
