@@ -43,8 +43,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LABEL_SCHEMA = "origin long, id long, cost double, hops long, pred long, block int, budget double"
 
-_GRID_BITS = 30
-
 
 MIN_AUTO_BLOCK = 200_000
 MAX_AUTO_BLOCK = 500_000
