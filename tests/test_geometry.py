@@ -203,3 +203,68 @@ def test_link_csv_wkt_round_trip(spark, tmp_path):
     parsed = [r["p"] for r in bad.select(nf.parse_linestring(F.col("geom")).alias("p")).collect()]
     assert parsed[0] is None and parsed[1] is None
     assert [(p["lon"], p["lat"]) for p in parsed[2]] == [(1.0, 2.0), (3.0, 4.0)]
+
+
+def _seg(px, py, ax, ay, bx, by, c):
+    abx, aby, apx, apy = (bx - ax) * c, by - ay, (px - ax) * c, py - ay
+    ab2 = abx * abx + aby * aby
+    t = 0.0 if ab2 == 0 else min(1.0, max(0.0, (apx * abx + apy * aby) / ab2))
+    return math.sqrt((apx - t * abx) ** 2 + (apy - t * aby) ** 2), t
+
+
+def _len(a, b):
+    dx = (b[0] - a[0]) * math.cos(math.radians((a[1] + b[1]) / 2))
+    return K * math.sqrt(dx * dx + (b[1] - a[1]) ** 2)
+
+
+def test_point_to_line_jobs_equal_brute_force(spark):
+    import random
+
+    rnd = random.Random(11)
+    lines = {}
+    for wid in range(30):
+        x, y = 9 + rnd.uniform(0, 0.01), 43.5 + rnd.uniform(0, 0.01)
+        pts = [(x, y)]
+        for _ in range(rnd.randint(0, 6)):
+            if rnd.random() < 0.15:
+                pts.append(pts[-1])  # repeated point: a zero-length segment
+            else:
+                x, y = x + rnd.uniform(-0.001, 0.001), y + rnd.uniform(-0.001, 0.001)
+                pts.append((x, y))
+        lines[wid] = pts
+    pings = [(i, 9 + rnd.uniform(0, 0.01), 43.5 + rnd.uniform(0, 0.01), rnd.choice(list(lines) + [None, 999])) for i in range(150)]
+    ldf = spark.createDataFrame(
+        [(w, [{"lon": p[0], "lat": p[1]} for p in pts]) for w, pts in lines.items()],
+        "way_id long, points array<struct<lon:double,lat:double>>",
+    )
+    pdf = spark.createDataFrame(pings, "ping_id long, lon double, lat double, road_hint long")
+    dist = {r["ping_id"]: r for r in linear.point_line_distances(pdf, ldf).collect()}
+    proj = {r["ping_id"]: r for r in linear.project_onto_lines(pdf, ldf).collect()}
+    for pid, x, y, hint in pings:
+        pts = lines.get(hint)
+        if pts is None:
+            assert pid not in dist and pid not in proj
+            continue
+        c = math.cos(math.radians((y + sum(p[1] for p in pts)) / (len(pts) + 1)))
+        segs = list(zip(pts, pts[1:])) or [(pts[0], pts[0])]
+        want = K * min(_seg(x, y, a[0], a[1], b[0], b[1], c)[0] for a, b in segs)
+        assert dist[pid]["distance_m"] == pytest.approx(want, rel=1e-9, abs=1e-9)
+        if len(pts) < 2:
+            assert pid not in proj
+            continue
+        best = None
+        for i, (a, b) in enumerate(zip(pts, pts[1:])):
+            ci = math.cos(math.radians((y + a[1] + b[1]) / 3))
+            d, t = _seg(x, y, a[0], a[1], b[0], b[1], ci)
+            if best is None or d < best[0]:
+                best = (d, i, t)
+        d, i, t = best
+        before = sum(_len(pts[k], pts[k + 1]) for k in range(i))
+        total = sum(_len(pts[k], pts[k + 1]) for k in range(len(pts) - 1))
+        offset = before + t * _len(pts[i], pts[i + 1])
+        got = proj[pid]
+        assert got["segment"] == i + 1
+        assert got["distance_m"] == pytest.approx(K * d, rel=1e-9, abs=1e-9)
+        assert got["offset_m"] == pytest.approx(offset, rel=1e-9, abs=1e-9)
+        assert got["fraction"] == pytest.approx(offset / total if total else 0.0, rel=1e-9, abs=1e-12)
+        assert got["lon"] == pytest.approx(pts[i][0] + t * (pts[i + 1][0] - pts[i][0]), abs=1e-12)
