@@ -15,6 +15,7 @@ from roadweave.llm import (
     mixing,
     near_duplicates,
     quality,
+    repeated_text,
     secrets,
     sharding,
     token_counts,
@@ -94,6 +95,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document once passages that occur twice are cut."""
+    cut = repeated_text.remove_repeated_text(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in every document."""
     docs, benchmark = _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
