@@ -39,9 +39,11 @@ def _range_of(boundaries: np.ndarray):
 
 
 def _sample_keys(rows: DataFrame, n: int) -> np.ndarray:
-    """``n`` keys, drawn without replacement with odds in proportion to size."""
-    order = -F.log(1 - F.rand(11)) / F.col("__size")
-    return np.array([r[0] for r in rows.select("__key", order.alias("o")).orderBy("o").limit(n).collect()], dtype=np.int64)
+    """About ``n`` keys, drawn without replacement with odds in proportion to size."""
+    total = rows.agg(F.sum("__size")).first()[0] or 1
+    order = -F.log(1 - F.rand(11)) / F.col("__size")  # the least of these are a weighted sample
+    drawn = rows.select("__key", order.alias("order")).where(F.col("order") < n / total).select("__key")
+    return drawn.toArrow()["__key"].to_numpy()
 
 
 def _quantiles(sample: np.ndarray, parts: int) -> np.ndarray:
