@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadweave.llm.components import connected_components
+from roadweave.llm.key_filter import broadcast_keys, passes
 from roadweave.llm.rows import shared_table, with_text_columns
-from roadweave.llm.text_arrays import mix, shingle_sets
+from roadweave.llm.text_arrays import mix, row_runs, shingle_sets
 
 BANDS, ROWS = 32, 4
 BITMAP_BITS = 2048
@@ -235,16 +236,20 @@ def near_duplicates(
     groups = connected_components(tiles.mapInArrow(_possible_edges(percent), "a long, b long"))
     groups = shared_table(groups.join(nodes, "node"), "possible-groups")
 
-    def sets(texts: pa.Array) -> list:
-        found = list(shingle_sets(texts, width))
-        made = [_node(s) if len(s) else None for s in found]
-        return [made, [s.tobytes() for s in found], [_bitmap(s) for s in found]]
+    wanted = broadcast_keys(groups.select(F.xxhash64("doc_id").alias("key")), "key")
 
-    light = ["tiles", "node", "n", "side", "copies"]
-    placed = _in_tiles(groups, "root", tile_rows).groupBy("doc_id", *light[1:]).agg(F.collect_list("tile").alias("tiles"))
-    texts = docs.join(placed, docs["doc_id"].eqNullSafe(placed["doc_id"])).select("text", *light)
-    texts = with_text_columns(texts, "text", "made long, shingles binary, bitmap binary", sets, light).where("made = node")
-    tiles = texts.withColumn("tile", F.explode("tiles"))
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(0).filter(pa.array(passes(wanted.value, batch.column(1).to_numpy())))
+            for start, stop in row_runs(texts):
+                found = [s for s in shingle_sets(texts.slice(start, stop - start), width) if len(s)]
+                columns = [[_node(s) for s in found], [s.tobytes() for s in found], [_bitmap(s) for s in found]]
+                kinds = [pa.int64(), pa.binary(), pa.binary()]
+                made = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays(made, ["node", "shingles", "bitmap"])
+
+    texts = docs.select("text", F.xxhash64("doc_id")).mapInArrow(sets, "node long, shingles binary, bitmap binary")
+    tiles = _in_tiles(groups, "root", tile_rows).join(texts, "node")
     tiles = tiles.select("tile", "node", "n", "bitmap", "side", "copies", "shingles")
     tiles = tiles.repartition(parts, "tile").sortWithinPartitions("tile")
     links = shared_table(tiles.mapInArrow(_links(percent), "a long, b long, links long"), "links")

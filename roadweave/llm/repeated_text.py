@@ -21,13 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadweave.llm.key_filter import broadcast_keys, passes
 from roadweave.llm.rows import shared_table
 from roadweave.llm.text_arrays import _BYTE_CODES, SEGMENT_BYTES, mix, row_runs, text_bytes
 
 ANCHOR_BYTES = 32
 _BASE = 0xD6E8FEB86659FD93
-#: Bits of the filter for repeated anchors that all tasks get: 16 MB at any size of corpus.
-FILTER_BITS = 1 << 27
 #: Words of eight bytes compared before the tied groups are ordered as tries.
 SHALLOW_WORDS = 4
 #: Suffixes sorted at once, unless one anchor has more.
@@ -204,14 +203,7 @@ def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                     yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["anchor"])
 
     seen = docs.select("text").mapInArrow(anchors, "anchor long").groupBy("anchor").count().where("count > 1")
-    place = F.col("anchor").bitwiseAND(F.lit(FILTER_BITS - 1))
-    # bits are set in the driver from at most FILTER_BITS / 64 words
-    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
-    marked = seen.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
-    marked = marked.toArrow()
-    bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    bits[marked["word"].to_numpy()] = marked["bits"].to_numpy()
-    repeated = spark.sparkContext.broadcast(bits)
+    repeated = broadcast_keys(seen, "anchor")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bodies_seen: set[int] = set()  # a task sends one of its copies
@@ -222,9 +214,8 @@ def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                 new = np.array([b not in bodies_seen and not bodies_seen.add(b) for b in bodies.tolist()])
                 whole = data.tobytes()
                 for first, last, found in anchored_runs(data, offsets, length):
-                    spot = found.view(np.int64) & (FILTER_BITS - 1)
                     row = np.searchsorted(offsets, first, side="right") - 1
-                    keep = ((repeated.value[spot >> 6] >> (spot & 63)) & 1).astype(bool) & new[row]
+                    keep = passes(repeated.value, found.view(np.int64)) & new[row]
                     first, last, row, found = first[keep], last[keep], row[keep], found[keep]
                     texts = [whole[a:b] for a, b in zip(first.tolist(), (last + length - 1).tolist(), strict=True)]
                     columns = [found.view(np.int64), bodies[row], first - offsets[row]]
