@@ -9,6 +9,7 @@ without the rest of the file.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from functools import lru_cache
 
@@ -63,13 +64,18 @@ class WordIds(dict):
             word = word.encode().decode("latin-1").translate(self.letters)
         return [token.id for token in self.model.tokenize(word)]
 
+    @staticmethod
+    def _pack(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def __missing__(self, word: str) -> bytes:
         plain = _PLAIN.fullmatch(word)
-        if plain:
-            ids = self._merge(plain[1].lower()) + (self._merge(plain[2]) if plain[2] else [])
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids if word else []
-        packed = np.array(ids, dtype="<u4").tobytes()
+        if plain is None:
+            packed = self._pack(self.tokenizer.encode(word, add_special_tokens=False).ids if word else [])
+        elif plain[1] == word and word.lower() == word:
+            packed = self._pack(self._merge(word))
+        else:  # the word itself may be known
+            packed = self[plain[1].lower()] + (self._pack(self._merge(plain[2])) if plain[2] else b"")
         if len(word) <= 64:
             if len(self) >= CACHE_ENTRIES:
                 self.clear()
