@@ -164,7 +164,11 @@ class OsmNetwork:
     @cached_property
     def road_way_nodes(self) -> DataFrame:
         """One row per node reference of a road way, with the way's flags."""
-        return self.road_attributes.select(
+        return self._references(self.road_attributes)
+
+    @staticmethod
+    def _references(ways: DataFrame) -> DataFrame:
+        return ways.select(
             "way_id", "speed_mps", "oneway", "rejected", F.inline("nodes")
         ).select(
             "way_id",
@@ -182,8 +186,10 @@ class OsmNetwork:
     @cached_property
     def located_refs(self) -> DataFrame:
         """Road references joined to located nodes, flags kept."""
-        loc = self.located_nodes.withColumnRenamed("id", "node_id")
-        return self.road_way_nodes.join(loc, "node_id", "inner")
+        return self._located(self.road_way_nodes)
+
+    def _located(self, refs: DataFrame) -> DataFrame:
+        return refs.join(self.located_nodes.withColumnRenamed("id", "node_id"), "node_id", "inner")
 
     @cached_property
     def way_node_coordinates(self) -> DataFrame:
@@ -192,10 +198,14 @@ class OsmNetwork:
     @cached_property
     def segments(self) -> DataFrame:
         """Consecutive located references per road way, flags kept."""
+        return self._segments(self.located_refs)
+
+    @staticmethod
+    def _segments(located: DataFrame) -> DataFrame:
         w = Window.partitionBy("way_id").orderBy("idx", "node_id")
         nxt = F.lead(F.struct("idx", "node_id", "lon", "lat")).over(w)
         return (
-            self.located_refs.select(
+            located.select(
                 "way_id",
                 "speed_mps",
                 "oneway",
@@ -243,13 +253,16 @@ class OsmNetwork:
     # -- links --------------------------------------------------------------
     @cached_property
     def link_segments(self) -> DataFrame:
-        """Segments of road ways that are not rejected, with both link ids."""
-        s = self.segments.where(~F.col("rejected"))
-        ok_to = (F.col("to_idx") >= 0) & (F.col("to_idx") < MAX_INDEX)
+        """Segments of road ways that are not rejected, with both link ids.  Fails
+        on any road way whose id or indexes are out of range, also where they
+        would make no link."""
+        highest, lowest = (f(F.transform("nodes", lambda n: n["index"])) for f in (F.array_max, F.array_min))
+        ok = F.col("way_id").between(0, MAX_WAY_ID - 1)
+        ok &= F.coalesce((lowest >= 0) & (highest < MAX_INDEX), F.lit(True))
+        message = F.format_string("link id out of range: way %s, index %s", F.col("way_id"), highest)
+        ways = self.road_attributes.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+        s = self._segments(self._located(self._references(ways))).where(~F.col("rejected"))
         fwd = checked_link_id(F.col("way_id"), F.col("from_idx"))
-        fwd = F.when(ok_to, fwd).otherwise(
-            F.raise_error(F.format_string("link id out of range: way %s index %s", F.col("way_id"), F.col("to_idx")))
-        )
         return s.withColumn("forward_id", fwd).withColumn(
             "reverse_id", F.when(~F.col("oneway"), F.col("forward_id") + 1)
         )

@@ -123,11 +123,12 @@ def _segment_boxes(segs: DataFrame, margin_m: float, lat_ref) -> DataFrame:
     )
 
 
-def unique_located_pings(pings: DataFrame) -> DataFrame:
-    """Distinct ping_id with non-null coordinates (copies are identical)."""
+def unique_located_pings(pings: DataFrame, *payload: str) -> DataFrame:
+    """Distinct ping_id with non-null coordinates (copies are identical), and any
+    further columns named."""
     return (
         pings.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-        .select("ping_id", "lon", "lat")
+        .select("ping_id", "lon", "lat", *payload)
         .dropDuplicates(["ping_id"])
     )
 

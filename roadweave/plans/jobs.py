@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
-from ..operators import generate, linear, measure, paths, regions, snap
+from ..operators import grid, linear, measure, paths, regions, snap
 from ..operators import network as net_ops
 from ..sources import network_files as nf
 from ..sources import tables
@@ -89,9 +89,19 @@ def directed_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctx.osm_network(spark, data_dir).directed_links
 
 
-def osm_to_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The converted network's link table."""
-    return ctx.osm_network(spark, data_dir).links
+def osm_to_network(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Convert the map extract and store the network.
+
+    Writes ``nodes`` and ``links`` in the given format, the ways that couldn't be
+    converted as ``rejected_ways`` and the ``conversion_counts`` as JSON lines,
+    overwriting an earlier conversion in ``out_dir``.  Returns the links read back.
+    """
+    n = ctx.osm_network(spark, data_dir)
+    folder = out_dir or session.work_dir(spark, "network")
+    nf.write_network(n.nodes, n.links, folder, fmt)
+    n.rejected_ways.write.mode("overwrite").json(f"{folder}/rejected_ways")
+    net_ops.conversion_counts(n).write.mode("overwrite").json(f"{folder}/conversion_counts")
+    return nf.read_links(spark, f"{folder}/links", fmt)
 
 
 def network_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,27 +220,24 @@ def _valid_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.load_regions(tables.read_zones(spark, data_dir)).where("valid")
 
 
+def _pings_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct located ping with each valid zone that holds it."""
+    pings = snap.unique_located_pings(_pings(spark, data_dir), "device_id").withColumnsRenamed({"lon": "x", "lat": "y"})
+    zones = _valid_zones(spark, data_dir).select("zone_id", "min_x", "min_y", "max_x", "max_y")
+    return grid.contained_pairs(zones, pings)
+
+
 def points_in_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (ping, valid zone) pair with the ping inside the zone."""
-    pings = snap.unique_located_pings(_pings(spark, data_dir)).select(
-        F.col("ping_id").alias("point_id"), F.col("lon").alias("x"), F.col("lat").alias("y")
-    )
-    zones = _valid_zones(spark, data_dir).select(
-        F.col("zone_id").alias("region_id"), "min_x", "min_y", "max_x", "max_y"
-    )
-    return snap.points_in_regions(pings, zones).select(
-        F.col("point_id").alias("ping_id"), F.col("region_id").alias("zone_id")
-    )
+    return _pings_in_zones(spark, data_dir).select("ping_id", "zone_id")
 
 
 def zone_ping_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct pings and devices inside each valid zone (0 when empty)."""
-    hits = points_in_regions(spark, data_dir)
-    devices = _pings(spark, data_dir).select("ping_id", "device_id").dropDuplicates(["ping_id"])
     per_zone = (
-        hits.join(devices, "ping_id", "inner")
+        _pings_in_zones(spark, data_dir)
         .groupBy("zone_id")
-        .agg(F.count_distinct("ping_id").alias("pings"), F.count_distinct("device_id").alias("devices"))
+        .agg(F.count("ping_id").alias("pings"), F.count_distinct("device_id").alias("devices"))
     )
     return _valid_zones(spark, data_dir).select("zone_id").join(per_zone, "zone_id", "left").select(
         "zone_id",
@@ -356,74 +363,77 @@ def trip_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # files
 # ---------------------------------------------------------------------------
-def _written_network(spark: SparkSession, data_dir: str, fmt: str = "json") -> tuple[str, net_ops.OsmNetwork]:
+def _written_network(spark: SparkSession, data_dir: str, fmt: str = "json", folder: str | None = None) -> str:
+    """Convert the map extract and write its nodes and links to a folder
+    (default: a new one), overwriting; return the folder."""
     n = ctx.osm_network(spark, data_dir)
-    folder = session.work_dir(spark, "network")
+    folder = folder or session.work_dir(spark, "network")
     nf.write_network(n.nodes, n.links, folder, fmt)
-    return folder, n
-
+    return folder
 
-def loaded_network(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
-    """Convert, write and load the network back with declared schemas.  The
-    written files also cut the lineage that the routing loop builds on;
-    Parquet is the default because every later step scans it again."""
-    folder, _ = _written_network(spark, data_dir, fmt)
-    return nf.read_network(spark, folder, fmt)
 
-
-def network_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_json_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write nodes/ and links/ as JSON lines; return the links read back."""
-    folder, _ = _written_network(spark, data_dir, "json")
-    return nf.read_links(spark, f"{folder}/links", "json")
+    return nf.read_links(spark, f"{_written_network(spark, data_dir, 'json', out_dir)}/links", "json")
 
 
-def network_json_source(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataFrame:
-    """Load a JSON network with declared schemas; return its nodes."""
-    folder, _ = _written_network(spark, data_dir, "json")
-    nodes, _links = nf.read_network(spark, folder, "json", partitions)
+def network_json_source(
+    spark: SparkSession, data_dir: str, partitions: int = 0, network_dir: str | None = None
+) -> DataFrame:
+    """Load a JSON network (default: one converted now) with declared schemas.
+    Returns its nodes; fails if a link names an end that is not among them."""
+    folder = network_dir or _written_network(spark, data_dir, "json")
+    nodes, links = nf.read_network(spark, folder, "json", partitions)
+    ends = links.select(F.explode(F.array("tail", "head")).alias("id"))
+    if not ends.join(nodes, "id", "left_anti").isEmpty():
+        raise ValueError(f"{folder} has links between nodes that it lacks")
     return nodes
 
 
-def nodes_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def nodes_csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write nodes as id,lon,lat CSV; return the rows read back."""
-    folder = session.work_dir(spark, "nodes-csv")
+    folder = out_dir or session.work_dir(spark, "nodes-csv")
     nf.write_nodes(ctx.osm_network(spark, data_dir).nodes, folder, "csv")
     return nf.read_nodes_csv_flat(spark, folder)
 
 
-def links_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def links_csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write links as CSV with WKT geometry; return the rows read back."""
-    folder = session.work_dir(spark, "links-csv")
+    folder = out_dir or session.work_dir(spark, "links-csv")
     nf.write_links(ctx.osm_network(spark, data_dir).links, folder, "csv")
     return nf.read_links_csv_flat(spark, folder)
 
 
-def nodes_csv_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a node CSV back into nested nodes."""
-    folder = session.work_dir(spark, "nodes-csv")
-    nf.write_nodes(ctx.osm_network(spark, data_dir).nodes, folder, "csv")
+def nodes_csv_source(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Load a node CSV (default: one written now) back into nested nodes."""
+    folder = csv_dir or session.work_dir(spark, "nodes-csv")
+    if csv_dir is None:
+        nf.write_nodes(ctx.osm_network(spark, data_dir).nodes, folder, "csv")
     return nf.read_nodes(spark, folder, "csv")
 
 
-def links_csv_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a link CSV back into nested links, geometry parsed from WKT."""
-    folder = session.work_dir(spark, "links-csv")
-    nf.write_links(ctx.osm_network(spark, data_dir).links, folder, "csv")
+def links_csv_source(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Load a link CSV (default: one written now) back into nested links, geometry parsed from WKT."""
+    folder = csv_dir or session.work_dir(spark, "links-csv")
+    if csv_dir is None:
+        nf.write_links(ctx.osm_network(spark, data_dir).links, folder, "csv")
     return nf.read_links(spark, folder, "csv")
 
 
 def network_file_layout(
     spark: SparkSession,
     data_dir: str,
-    nodes_files: int = 3,
-    links_files: int = 2,
+    nodes_files: int = 0,
+    links_files: int = 0,
     write_nodes: bool = True,
     write_links: bool = True,
     fmt: str = "json",
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Write each table with a chosen file count, or skip it; report what was written."""
+    """Write each table with a chosen file count (0: as it is partitioned), or
+    skip it; report what was written."""
     n = ctx.osm_network(spark, data_dir)
-    folder = session.work_dir(spark, "layout")
+    folder = out_dir or session.work_dir(spark, "layout")
     report = []
     for name, df, files, flag, writer, reader in (
         ("nodes", n.nodes, nodes_files, write_nodes, nf.write_nodes, nf.read_nodes),
@@ -439,12 +449,19 @@ def network_file_layout(
     return spark.createDataFrame(report, "table string, written boolean, files int, rows long")
 
 
-def network_format_convert(spark: SparkSession, data_dir: str, in_format: str = "csv", out_format: str = "parquet") -> DataFrame:
-    """Read a network stored in one format and write it in another; return the
-    links read back from the new files."""
-    src, _ = _written_network(spark, data_dir, nf.check_format(in_format))
+def network_format_convert(
+    spark: SparkSession,
+    data_dir: str,
+    in_format: str = "csv",
+    out_format: str = "parquet",
+    in_dir: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Read a network stored in one format (default: one converted now) and write
+    it in another; return the links read back from the new files."""
+    src = in_dir or _written_network(spark, data_dir, nf.check_format(in_format))
     nodes, links = nf.read_network(spark, src, in_format)
-    dst = session.work_dir(spark, "network-converted")
+    dst = out_dir or session.work_dir(spark, "network-converted")
     nf.write_network(nodes, links, dst, nf.check_format(out_format))
     return nf.read_links(spark, f"{dst}/links", out_format)
 
@@ -512,6 +529,24 @@ def depot_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.join(depot, "landmark", "inner").select("id", "landmark", "depot_id", "travel_time")
 
 
+def zone_reachability(spark: SparkSession, data_dir: str, budget: float = 60.0) -> DataFrame:
+    """For every valid zone, how many of its network nodes can reach a depot
+    within a travel time in seconds."""
+    nearest = depot_nearest(spark, data_dir).where(F.col("travel_time") <= budget).select(F.col("id").alias("near"))
+    points = ctx.node_points(ctx.osm_network(spark, data_dir).nodes)
+    points = points.select(F.col("id").alias("point_id"), F.col("lon").alias("x"), F.col("lat").alias("y"))
+    zones = _valid_zones(spark, data_dir).select(F.col("zone_id").alias("region_id"), "min_x", "min_y", "max_x", "max_y")
+    inside = snap.points_in_regions(points, zones).join(nearest, F.col("point_id") == F.col("near"), "left")
+    counts = inside.groupBy("region_id").agg(F.count("*").alias("vertices"), F.count("near").alias("reached"))
+    n = F.coalesce("vertices", F.lit(0))
+    return zones.join(counts, "region_id", "left").select(
+        F.col("region_id").alias("zone_id"),
+        n.alias("vertices"),
+        F.coalesce("reached", F.lit(0)).alias("reached"),
+        F.when(n > 0, F.col("reached") / n).alias("share"),
+    )
+
+
 def route_from_point(
     spark: SparkSession, data_dir: str, lon=None, lat=None, cost: str = "distance", out_dir: str | None = None
 ) -> DataFrame:
@@ -520,22 +555,65 @@ def route_from_point(
     kind = net_ops.normalise_cost_kind(cost)
     if lon is None or lat is None:
         lon, lat = ctx.first_depot(spark, data_dir)
-    nodes, links = loaded_network(spark, data_dir)
+    nodes, links = ctx.materialized_network(spark, data_dir)
     src = ctx.snap_coordinate(nodes, lon, lat)
     tree = paths.path_tree(spark, links, net_ops.vertices(nodes, links), src, net_ops.cost_expr(kind))
     folder = out_dir or session.work_dir(spark, "route")
     return nf.read_path_tree(spark, nf.write_path_tree(tree, folder))
 
 
-def path_tree_csv_sink(spark: SparkSession, data_dir: str, lon=None, lat=None, cost: str = "distance") -> DataFrame:
+def path_tree_csv_sink(
+    spark: SparkSession, data_dir: str, lon=None, lat=None, cost: str = "distance", out_dir: str | None = None
+) -> DataFrame:
     """The path tree of route_from_point written as CSV and read back."""
-    return route_from_point(spark, data_dir, lon, lat, cost)
+    return route_from_point(spark, data_dir, lon, lat, cost, out_dir)
+
+
+def stored_network_routes(
+    spark: SparkSession,
+    data_dir: str,
+    network_dir: str | None = None,
+    fmt: str = "json",
+    out_dir: str | None = None,
+    lon: float | None = None,
+    lat: float | None = None,
+    cost: str = "distance",
+    first: float = 1000.0,
+    attempts: int = 3,
+    factor: float = 10.0,
+) -> DataFrame:
+    """Least cost from a coordinate's node to every vertex of a stored network,
+    and least cost and fewest links from there back.
+
+    ``network_dir`` holds a network written by ``osm_to_network`` in the format
+    ``fmt``; without it the map extract is converted and stored first.  The
+    coordinate (default: the first depot) snaps to a node in boxes of ``first``
+    metres, ``factor`` times larger at each of ``attempts``.  Nothing is written if
+    no node is found.  The rows are written as CSV to ``out_dir``, overwriting.
+    """
+    weight = _weight(cost)
+    if lon is None or lat is None:
+        lon, lat = ctx.first_depot(spark, data_dir)
+    session.checkpoint_dir(spark)
+    nodes, links = nf.read_network(spark, network_dir or _written_network(spark, data_dir, fmt), fmt)
+    nodes, links = nodes.checkpoint(eager=True), links.checkpoint(eager=True)
+    node = ctx.snap_coordinate(nodes, lon, lat, first, attempts, factor)
+    verts = net_ops.vertices(nodes, links)
+    landmark = spark.range(1).select(F.lit(node).cast("long").alias("landmark"))
+    costs = paths.to_landmarks(spark, links, landmark, weight, verts).select("id", F.col("cost").alias("cost_to"))
+    hops = paths.to_landmarks(spark, links, landmark, _hops_weight(), verts).select("id", F.col("hops").alias("hops_to"))
+    tree = paths.path_tree(spark, links, verts, node, weight)
+    rows = tree.join(costs, "id", "left").join(hops, "id", "left")
+    rows = rows.select("id", "minCost", "predecessor", "cost_to", "hops_to")
+    folder = out_dir or session.work_dir(spark, "stored-routes")
+    rows.write.mode("overwrite").option("header", True).csv(folder)
+    return spark.read.schema(rows.schema).option("header", True).csv(folder)
 
 
 def _to_point(spark: SparkSession, data_dir: str, lon, lat, weight, value: str, integer: bool, out_dir):
     if lon is None or lat is None:
         lon, lat = ctx.first_depot(spark, data_dir)
-    nodes, links = loaded_network(spark, data_dir)
+    nodes, links = ctx.materialized_network(spark, data_dir)
     target = ctx.snap_coordinate(nodes, lon, lat)
     lm = spark.range(1).select(F.lit(int(target)).cast("long").alias("landmark"))
     verts = net_ops.vertices(nodes, links)
@@ -561,13 +639,15 @@ def cost_to_point(
     return _to_point(spark, data_dir, lon, lat, _weight(cost), "cost", False, out_dir)
 
 
-def landmark_csv_sink(spark: SparkSession, data_dir: str, cost: str = "distance") -> DataFrame:
+def landmark_csv_sink(
+    spark: SparkSession, data_dir: str, cost: str = "distance", out_dir: str | None = None
+) -> DataFrame:
     """Landmark costs of every vertex formatted as text, written as CSV and read back."""
     nodes, links = ctx.materialized_network(spark, data_dir)
     lm = _landmarks(spark, data_dir, nodes)
     verts = net_ops.vertices(nodes, links)
     costs = paths.to_landmarks(spark, links, lm, _weight(cost), verts).select("id", "landmark", "cost")
-    folder = session.work_dir(spark, "landmarks")
+    folder = out_dir or session.work_dir(spark, "landmarks")
     nf.write_landmark_text(nf.landmark_text(costs, verts, "cost"), folder)
     return nf.read_landmark_text(spark, folder)
 
@@ -576,7 +656,7 @@ def isochrone_from_point(spark: SparkSession, data_dir: str, lon=None, lat=None,
     """Vertices reachable from a snapped point within a travel-time budget."""
     if lon is None or lat is None:
         lon, lat = ctx.first_depot(spark, data_dir)
-    nodes, links = loaded_network(spark, data_dir)
+    nodes, links = ctx.materialized_network(spark, data_dir)
     src = ctx.snap_coordinate(nodes, lon, lat)
     origin = spark.range(1).select(F.lit(int(src)).cast("long").alias("origin"))
     xy = paths.vertex_coordinates(links, net_ops.vertices(nodes, links))
@@ -615,29 +695,19 @@ def trip_route_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lognormal_graph(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """A random edge table with as many vertices as the converted network."""
-    n = ctx.osm_network(spark, data_dir)
-    return generate.lognormal_graph(spark, n.nodes.count(), seed=seed)
-
-
-def random_graph_hops(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Hops from every vertex of a seeded random graph (sized like the
-    network) to a randomly drawn landmark vertex."""
-    n = ctx.osm_network(spark, data_dir)
-    return generate.random_graph_hops(spark, n.nodes.count(), seed=seed)
-
-
 # ---------------------------------------------------------------------------
 # streaming
 # ---------------------------------------------------------------------------
-def ping_snap_stream(spark: SparkSession, data_dir: str, max_distance: float = 50.0) -> DataFrame:
+def ping_snap_stream(
+    spark: SparkSession, data_dir: str, max_distance: float = 50.0, stream_dir: str | None = None
+) -> DataFrame:
     """Run the continuous ping snapping over the whole ping table until it is
-    consumed; return the sink's rows."""
+    consumed; return the sink's rows.  ``stream_dir`` keeps the progress: a later
+    run on it takes up where the last one stopped."""
     from ..streaming import ping_snap
 
     n = ctx.osm_network(spark, data_dir)
-    folder = session.work_dir(spark, "ping-stream")
+    folder = stream_dir or session.work_dir(spark, "ping-stream")
     segments = f"{folder}/segments"
     link_segment_lines(n).write.mode("overwrite").parquet(segments)
     # the stream source lists files under a folder: name the table by a glob

@@ -67,7 +67,7 @@ def nodes_to_csv_rows(nodes: DataFrame) -> DataFrame:
 
 def write_nodes(nodes: DataFrame, path: str, fmt: str = "json", files: int = 0) -> None:
     fmt = check_format(fmt)
-    df = nodes.repartition(files) if files and files > 0 else nodes
+    df = nodes.repartitionByRange(files, "id") if files and files > 0 else nodes
     w = (nodes_to_csv_rows(df) if fmt == "csv" else df).write.mode("overwrite")
     if fmt == "csv":
         w.option("header", True).csv(path)
@@ -111,7 +111,7 @@ def links_to_csv_rows(links: DataFrame) -> DataFrame:
 
 def write_links(links: DataFrame, path: str, fmt: str = "json", files: int = 0) -> None:
     fmt = check_format(fmt)
-    df = links.repartition(files) if files and files > 0 else links
+    df = links.repartitionByRange(files, "id") if files and files > 0 else links
     if fmt == "csv":
         links_to_csv_rows(df).write.mode("overwrite").option("header", True).csv(path)
     elif fmt == "json":
