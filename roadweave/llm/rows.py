@@ -53,6 +53,7 @@ def with_text_columns(
                 ]
                 old = [c.slice(start, stop - start) for c in batch.columns[1:]]
                 yield pa.RecordBatch.from_arrays(old + made, names=[f.name for f in schema])
+            pa.default_memory_pool().release_unused()  # the JVM shares the executor's memory
 
     source = rows.select(F.col(text).alias("__text"), *[F.col(c) for c in keep])
     return source.mapInArrow(run, schema)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; longer texts are cut between words.
-SEGMENT_BYTES = 1 << 21
+SEGMENT_BYTES = 1 << 19
 
 _RNG = np.random.default_rng(20240229)
 _BYTE_CODES = _RNG.integers(1, 2**63, 256, dtype=np.uint64)

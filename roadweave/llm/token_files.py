@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from roadweave.llm.rows import with_text_columns
 
 #: Words kept by each worker; the cache starts anew when full.
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 600_000
 
 #: One word of Latin letters that are already in composed form, and at most one mark after it.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
