@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadweave.llm.key_filter import broadcast_keys, passes
-from roadweave.llm.rows import shared_table
+from roadweave.llm.rows import shared_table, small_batches
 from roadweave.llm.text_arrays import _BYTE_CODES, SEGMENT_BYTES, mix, row_runs, text_bytes
 
 ANCHOR_BYTES = 32
@@ -191,6 +191,7 @@ def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     if length < ANCHOR_BYTES + 8:
         raise ValueError(f"length must be at least {ANCHOR_BYTES + 8} bytes")
     spark = docs.sparkSession
+    small_batches(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     docs = docs.select(F.col(doc_id).alias("doc_id"), body.alias("text"), F.xxhash64(body).alias("body"))

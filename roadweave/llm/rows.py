@@ -6,13 +6,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadweave import session
 from roadweave.llm.text_arrays import row_runs
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def shared_table(rows: DataFrame, name: str) -> DataFrame:
     """Write the rows once and read them back: cuts lineage, survives lost
@@ -22,6 +24,13 @@ def shared_table(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a thousand rows at a time, unless the session sets a
+    size itself: ten thousand whole texts, held by both sides, fill an executor."""
+    if spark.conf.get(_BATCH_ROWS) == "10000":  # Spark's default, made for rows of numbers
+        spark.conf.set(_BATCH_ROWS, "1000")
+
+
 def with_text_columns(
     rows: DataFrame,
     text: str,
@@ -35,6 +44,7 @@ def with_text_columns(
     or list for each new column.  ``keep`` names the columns to carry along
     (default: all); one with the name of a new column gives way to it.
     """
+    small_batches(rows.sparkSession)
     new = T._parse_datatype_string(new) if isinstance(new, str) else new
     taken = {f.name.lower() for f in new}
     keep = [c for c in (rows.columns if keep is None else keep) if c.lower() not in taken]
