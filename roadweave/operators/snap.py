@@ -63,9 +63,10 @@ def nearest_node(
     ``nodes``: id, lon, lat.  One row per probe: probe_id, node_id, distance_m,
     both null when the coordinates are null or every box is empty.
 
-    Only probes left unmatched go on to the next, larger box.  Each attempt's
-    matches are checkpointed, so later attempts do not recompute earlier ones
-    and the remaining probes are a cheap anti-join."""
+    Each box is searched from the inside out: first an eighth of its size, whose
+    answer stands if no node outside that inner box can be nearer, then the whole
+    box for the probes still open.  So a probe in a dense area meets few nodes.
+    Matches are checkpointed, and the remaining probes are a cheap anti-join."""
     spark = probes.sparkSession
     checkpoint_dir(spark)
     remaining = (
@@ -74,9 +75,17 @@ def nearest_node(
         .checkpoint(eager=True)
     )
     found = None
-    sizes = attempt_distances(first, attempts, factor)
-    for i, d in enumerate(sizes):
-        hit = nearest_in_box(remaining, nodes, d).checkpoint(eager=True)
+    sizes = [(size, d) for d in attempt_distances(first, attempts, factor) for size in (d / 8, d)]
+    for i, (size, d) in enumerate(sizes):
+        if size < d:
+            # The inner box reaches 0.7 sizes to each side; away from the poles and
+            # for boxes of this size the curvature can't use up the difference to 0.5.
+            if size > 50_000:
+                continue
+            near = nearest_in_box(remaining.where(F.abs("p_lat") < 85), nodes, size)
+            hit = near.where(F.col("distance_m") <= size / 2).checkpoint(eager=True)
+        else:
+            hit = nearest_in_box(remaining, nodes, d).checkpoint(eager=True)
         found = hit if found is None else found.unionByName(hit)
         if i + 1 < len(sizes):
             remaining = remaining.join(hit.select("probe_id"), "probe_id", "left_anti").checkpoint(eager=True)
@@ -90,9 +99,8 @@ def nearest_node(
 
 def closest_node(nodes: DataFrame, lon: float, lat: float, d: float = 1000.0) -> DataFrame:
     """The node nearest to (lon, lat) inside its search box of size ``d``: zero
-    or one row of id, lon, lat, distance_m.  The box bounds are constant
-    expressions, which Catalyst folds into literal range filters that reach the
-    scan; the pick is a top-1 by (distance, id)."""
+    or one row of id, lon, lat, distance_m.  The box bounds are constants, so the
+    box is a plain range filter; the pick is a top-1 by (distance, id)."""
     sw, ne = search_box(F.lit(float(lon)), F.lit(float(lat)), float(d))
     min_x, min_y, max_x, max_y = sw["lon"], sw["lat"], ne["lon"], ne["lat"]
     inside_y = F.col("lat").between(min_y, max_y)
@@ -147,7 +155,7 @@ def nearest_link(pings: DataFrame, link_segments: DataFrame, max_distance: float
     lat_ref = F.greatest(F.abs("a_lat"), F.abs("b_lat"))
     boxes = _segment_boxes(link_segments, float(max_distance), lat_ref)
     pts = pings.select("ping_id", F.col("lon").alias("x"), F.col("lat").alias("y"))
-    pairs = grid.contained_pairs(boxes, pts)
+    pairs = grid.contained_pairs(boxes, pts, keep_points=True)
     c = geo.cos_deg((F.col("y") + F.col("a_lat") + F.col("b_lat")) / 3.0)
     foot = geo.segment_foot(F.col("x"), F.col("y"), F.col("a_lon"), F.col("a_lat"), F.col("b_lon"), F.col("b_lat"), c)
     scored = pairs.select(
@@ -159,12 +167,11 @@ def nearest_link(pings: DataFrame, link_segments: DataFrame, max_distance: float
         "a_lat",
         "b_lon",
         "b_lat",
-    ).where(F.col("distance_m") <= F.lit(float(max_distance)))
-    best = scored.groupBy("ping_id").agg(
-        F.min(F.struct("distance_m", "link_id", "t", "a_lon", "a_lat", "b_lon", "b_lat")).alias("_b")
     )
+    near = F.struct("distance_m", "link_id", "t", "a_lon", "a_lat", "b_lon", "b_lat")
+    best = scored.groupBy("ping_id").agg(F.min(F.when(F.col("distance_m") <= float(max_distance), near)).alias("_b"))
     t = F.col("_b.t")
-    snapped = best.select(
+    return best.select(
         "ping_id",
         F.col("_b.link_id").alias("link_id"),
         F.col("_b.distance_m").alias("distance_m"),
@@ -174,7 +181,6 @@ def nearest_link(pings: DataFrame, link_segments: DataFrame, max_distance: float
             (F.col("_b.a_lon") == F.col("_b.b_lon")) & (F.col("_b.a_lat") == F.col("_b.b_lat")), F.lit(0.0)
         ).otherwise(t).alias("fraction"),
     )
-    return pings.select("ping_id").join(snapped, "ping_id", "left")
 
 
 def polyline_segments(polylines: DataFrame) -> DataFrame:

@@ -36,16 +36,14 @@ def node_points(nodes: DataFrame) -> DataFrame:
 
 def snap_coordinate(nodes: DataFrame, lon: float, lat: float, first=1000.0, attempts=3, factor=10.0) -> int:
     """Node id nearest to one coordinate by the growing-box rule; raises
-    NodeNotFoundError when every box is empty.  Only the single answer reaches
-    the driver."""
-    spark = nodes.sparkSession
-    probe = spark.range(1).select(
-        F.lit(0).cast("long").alias("probe_id"), F.lit(float(lon)).alias("p_lon"), F.lit(float(lat)).alias("p_lat")
-    )
-    row = snap.nearest_node(probe, node_points(nodes), first, attempts, factor).first()
-    if row is None or row["node_id"] is None:
-        raise NodeNotFoundError(f"no network node near ({lon}, {lat})")
-    return int(row["node_id"])
+    NodeNotFoundError when every box is empty.  Each box is one filter over the
+    nodes, and only the single answer reaches the driver."""
+    points = node_points(nodes)
+    for d in snap.attempt_distances(first, attempts, factor):
+        row = snap.closest_node(points, lon, lat, d).first()
+        if row is not None:
+            return int(row["id"])
+    raise NodeNotFoundError(f"no network node near ({lon}, {lat})")
 
 
 def first_depot(spark: SparkSession, data_dir: str) -> tuple[float, float]:

@@ -39,6 +39,33 @@ def test_nearest_node_null_probe_and_ties(spark):
     assert got[1]["node_id"] is None and got[1]["distance_m"] is None
 
 
+def test_nearest_node_equals_brute_force(spark):
+    """Dense and sparse areas, so that inner boxes, whole boxes and larger boxes all answer."""
+    rnd = random.Random(11)
+    nodes = [(i, 9 + rnd.uniform(0, 0.03), 43.5 + rnd.uniform(0, 0.03)) for i in range(400)]
+    nodes += [(1000 + i, 9.2 + rnd.uniform(0, 0.2), 43.5 + rnd.uniform(0, 0.2)) for i in range(15)]
+    probes = [(i, 9 + rnd.uniform(-0.01, 0.4), 43.5 + rnd.uniform(-0.01, 0.2)) for i in range(80)]
+    probes += [(100 + i, 9 + rnd.uniform(0, 0.03), 43.5 + rnd.uniform(0, 0.03)) for i in range(80)]
+    ndf = spark.createDataFrame(nodes, "id long, lon double, lat double")
+    pdf = spark.createDataFrame(probes, "probe_id long, p_lon double, p_lat double")
+    boxes = [{r["probe_id"]: r for r in snap._probe_boxes(pdf, d).collect()} for d in snap.attempt_distances()]
+    metres = geo.planar_metres(F.col("p_lon"), F.col("p_lat"), F.col("lon"), F.col("lat"))
+    apart = {(r["probe_id"], r["id"]): r["m"] for r in pdf.crossJoin(ndf).select("probe_id", "id", metres.alias("m")).collect()}
+    got = {r["probe_id"]: r["node_id"] for r in snap.nearest_node(pdf, ndf).collect()}
+    for p, _, _ in probes:
+        want = None
+        for box in (b[p] for b in boxes):
+            held = [
+                (apart[p, i], i)
+                for i, x, y in nodes
+                if box["min_x"] <= x <= box["max_x"] and box["min_y"] <= y <= box["max_y"]
+            ]
+            if held:
+                want = min(held)[1]
+                break
+        assert got[p] == want
+
+
 def test_closest_node(spark):
     nodes = spark.createDataFrame(NODES, "id long, lon double, lat double")
     assert snap.closest_node(nodes, 12.53647, 41.89617).first()["id"] == 1
