@@ -28,10 +28,9 @@ import heapq
 import math
 import sys
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, shuffle_partitions
@@ -46,12 +45,13 @@ LABEL_SCHEMA = "origin long, id long, cost double, hops long, pred long, block i
 
 MIN_AUTO_BLOCK = 200_000
 MAX_AUTO_BLOCK = 500_000
+#: Labels that one task may hold: origins are split into batches to keep to it.
+LABELS_PER_TASK = 2_000_000
 
 
 def auto_block_size(total: int, parallelism: int) -> int:
-    """About two blocks per core, each between 200k and 500k vertices: large
-    enough that few supersteps are needed, small enough that one block's edges
-    and labels fit comfortably in one task."""
+    """Two blocks per core, of 200,000 vertices at least, since each boundary on a
+    path costs a superstep, and 500,000 at most."""
     per_core = -(-int(total) // max(1, 2 * int(parallelism)))
     return max(MIN_AUTO_BLOCK, min(MAX_AUTO_BLOCK, per_core))
 
@@ -92,94 +92,41 @@ def vertex_blocks(vertex_xy: DataFrame, block_size: int | None = None) -> DataFr
     return blocks.checkpoint(eager=True)
 
 
-_EMPTY = {
-    "origin": "int64",
-    "id": "int64",
-    "cost": "float64",
-    "hops": "int64",
-    "pred": "int64",
-    "block": "int32",
-    "budget": "float64",
-}
-
-
-def _empty_labels() -> pd.DataFrame:
-    return pd.DataFrame({c: pd.Series(dtype=t) for c, t in _EMPTY.items()})
-
-
 def _block_dijkstra(labels: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
     """Dijkstra inside one block for every origin with a changed label.  Emits
     the labels it improves (strictly, by (cost, hops, pred)); never a label
-    above the origin's budget."""
-    if labels.empty or edges.empty or not labels["dirty"].any():
-        return _empty_labels()
-    block = int(labels["block"].iloc[0])
-    # local vertex indices 0..n-1 over edge ends and labelled vertices
-    ids = np.unique(
-        np.concatenate([edges["src"].to_numpy(np.int64), edges["dst"].to_numpy(np.int64), labels["id"].to_numpy(np.int64)])
-    )
-    src = np.searchsorted(ids, edges["src"].to_numpy(np.int64))
-    order = np.argsort(src, kind="stable")
-    src = src[order]
-    dst_l = np.searchsorted(ids, edges["dst"].to_numpy(np.int64))[order].tolist()
-    w_l = edges["w"].to_numpy(np.float64)[order].tolist()
-    link_l = edges["link_id"].to_numpy(np.int64)[order].tolist()
-    start = np.searchsorted(src, np.arange(len(ids)), side="left").tolist()
-    stop = np.searchsorted(src, np.arange(len(ids)), side="right").tolist()
-    n = len(ids)
-    inf = float("inf")
-
+    above the origin's budget.  Only vertices that a search reaches take memory."""
+    leaving = {}
+    for src, *edge in zip(*(edges[c].tolist() for c in ("src", "dst", "w", "link_id"))):
+        leaving.setdefault(src, []).append(edge)
     frames = []
-    lab_v = np.searchsorted(ids, labels["id"].to_numpy(np.int64))
-    for origin, grp in labels.assign(_v=lab_v).groupby("origin", sort=False):
-        budget = float(grp["budget"].iloc[0])
-        cost = [inf] * n
-        hops = [0] * n
-        pred = [0] * n
-        seen = [False] * n
-        dirty = []
-        for v, c, h, p, d in zip(
-            grp["_v"].tolist(), grp["cost"].tolist(), grp["hops"].tolist(), grp["pred"].tolist(), grp["dirty"].tolist()
-        ):
-            if not seen[v] or (c, h, p) < (cost[v], hops[v], pred[v]):
-                cost[v], hops[v], pred[v], seen[v] = c, h, p, True
-            if d:
-                dirty.append(v)
-        heap = [(cost[v], hops[v], pred[v], v) for v in set(dirty)]
+    for origin, group in labels.groupby("origin", sort=False):
+        budget = float(group["budget"].iloc[0])
+        best, changed = {}, set()
+        for v, dirty, *label in zip(*(group[c].tolist() for c in ("id", "dirty", "cost", "hops", "pred"))):
+            label = tuple(label)
+            if v not in best or label < best[v]:
+                best[v] = label
+            if dirty:
+                changed.add(v)
+        heap = [(best[v], v) for v in changed]
         heapq.heapify(heap)
         improved = set()
-        pop, push = heapq.heappop, heapq.heappush
         while heap:
-            c, h, p, v = pop(heap)
-            if c != cost[v] or h != hops[v] or p != pred[v]:
+            label, v = heapq.heappop(heap)
+            if label != best[v]:
                 continue
-            h1 = h + 1
-            for k in range(start[v], stop[v]):
-                c1 = c + w_l[k]
-                if c1 > budget:
-                    continue
-                d = dst_l[k]
-                cd = cost[d]
-                if not seen[d] or c1 < cd or (c1 == cd and (h1 < hops[d] or (h1 == hops[d] and link_l[k] < pred[d]))):
-                    cost[d], hops[d], pred[d], seen[d] = c1, h1, link_l[k], True
-                    improved.add(d)
-                    push(heap, (c1, h1, link_l[k], d))
+            for dst, w, link in leaving.get(v, ()):
+                reached = (label[0] + w, label[1] + 1, link)
+                if reached[0] <= budget and (dst not in best or reached < best[dst]):
+                    best[dst] = reached
+                    improved.add(dst)
+                    heapq.heappush(heap, (reached, dst))
         if improved:
-            idx = np.fromiter(improved, dtype=np.int64, count=len(improved))
-            frames.append(
-                pd.DataFrame(
-                    {
-                        "origin": np.full(len(idx), origin, dtype=np.int64),
-                        "id": ids[idx],
-                        "cost": np.array(cost, dtype=np.float64)[idx],
-                        "hops": np.array(hops, dtype=np.int64)[idx],
-                        "pred": np.array(pred, dtype=np.int64)[idx],
-                        "block": np.full(len(idx), block, dtype=np.int32),
-                        "budget": np.full(len(idx), budget, dtype=np.float64),
-                    }
-                )
-            )
-    return pd.concat(frames, ignore_index=True) if frames else _empty_labels()
+            found = pd.DataFrame([(v, *best[v]) for v in improved], columns=["id", "cost", "hops", "pred"])
+            frames.append(found.assign(origin=origin, block=group["block"].iloc[0], budget=budget))
+    columns = ["origin", "id", "cost", "hops", "pred", "block", "budget"]
+    return pd.concat(frames, ignore_index=True)[columns] if frames else pd.DataFrame(columns=columns)
 
 
 def _merge(labels: DataFrame) -> DataFrame:
@@ -218,15 +165,16 @@ def block_shortest_paths(
         .join(blocks.select(F.col("id").alias("origin"), "block"), "origin", "inner")
         .checkpoint(eager=True)
     )
-    # Origins of one block are split over ``batches`` tasks when there are fewer
-    # blocks than cores; each batch gets its own copy of the block's edges.
-    nblocks = (blocks.agg(F.max("block")).first()[0] or 0) + 1
-    batches = max(1, min(seeds.count(), spark.sparkContext.defaultParallelism // nblocks))
+    # Origins are searched in batches, so that one task holds a bounded number of
+    # labels however many origins there are, and every core has work.
+    sizes = blocks.groupBy("block").count().agg(F.count("*"), F.max("count")).first()
+    nblocks, largest = max(1, sizes[0]), sizes[1] or 0
+    count = seeds.count()
+    batches = max(1, -(-count * largest // LABELS_PER_TASK), min(count, spark.sparkContext.defaultParallelism // nblocks))
     inner = (
         eb.where(F.col("src_block") == F.col("dst_block"))
         .select(F.col("src_block").alias("block"), "src", "dst", "link_id", "w")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
-        .repartition(n, "block", "part")
+        .repartition(n, "block")
         .checkpoint(eager=True)
     )
     cut = (
@@ -256,7 +204,7 @@ def block_shortest_paths(
         active = dirty.select("block", "origin").distinct()
         bounds = state.join(active, ["block", "origin"], "left_semi").drop("step").withColumn("dirty", F.lit(False))
         lab = bounds.unionByName(dirty.withColumn("dirty", F.lit(True))).withColumn("part", part)
-        blk_edges = inner.join(active.select("block", part.alias("part")).distinct(), ["block", "part"], "left_semi")
+        blk_edges = inner.join(active.select("block", part.alias("part")).distinct(), "block")
         improved = (
             lab.groupBy("block", "part")
             .cogroup(blk_edges.groupBy("block", "part"))
