@@ -400,6 +400,19 @@ def graph_triplets(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def link_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Ids of the links that differ between two networks, with ``change``: added,
+    removed, or changed in any column."""
+    columns = F.struct(*[c for c in new.columns if c != "id"])
+    both = old.select("id", columns.alias("before")).join(new.select("id", columns.alias("after")), "id", "full")
+    change = (
+        F.when(F.col("before").isNull(), "added")
+        .when(F.col("after").isNull(), "removed")
+        .when(~F.col("before").eqNullSafe(F.col("after")), "changed")
+    )
+    return both.select("id", change.alias("change")).where(F.col("change").isNotNull())
+
+
 def one_row(**counts: DataFrame) -> DataFrame:
     """Fold single-value DataFrames (one row, one column) into one row with a
     column per keyword, without a cross join."""

@@ -7,7 +7,7 @@ is spread by grid cell and the result never depends on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geo
@@ -131,7 +131,7 @@ def _segment_boxes(segs: DataFrame, margin_m: float, lat_ref) -> DataFrame:
     )
 
 
-def unique_located_pings(pings: DataFrame, *payload: str) -> DataFrame:
+def unique_located_pings(pings: DataFrame, *payload: Column | str) -> DataFrame:
     """Distinct ping_id with non-null coordinates (copies are identical), and any
     further columns named."""
     return (
@@ -144,7 +144,7 @@ def unique_located_pings(pings: DataFrame, *payload: str) -> DataFrame:
 def nearest_link(pings: DataFrame, link_segments: DataFrame, max_distance: float) -> DataFrame:
     """Snap each ping to its nearest link within ``max_distance`` metres.
 
-    ``pings``: ping_id, lon, lat (distinct, located).  ``link_segments``:
+    ``pings``: ping_id (of any type), lon, lat (distinct, located).  ``link_segments``:
     link_id, a_lon, a_lat, b_lon, b_lat, one row per segment in its forward
     orientation with the lowest link id of the links drawn on it.  The factor is
     the cosine of the mean latitude of the ping and both ends.  Returns

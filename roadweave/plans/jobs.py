@@ -10,11 +10,13 @@ is the first valid zone.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
-from ..operators import grid, linear, measure, paths, regions, snap
+from ..operators import grid, linear, measure, paths, regions, snap, traffic
 from ..operators import network as net_ops
 from ..sources import network_files as nf
 from ..sources import tables
@@ -104,6 +106,35 @@ def osm_to_network(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return nf.read_links(spark, f"{folder}/links", fmt)
 
 
+def network_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    since: str = "2026-01-01 00:00:00",
+    network_dir: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Bring a stored network up to date and list the links that changed.
+
+    The map as it was at ``since`` (UTC) is converted and stored in
+    ``network_dir``, and replaced there by the conversion of the whole extract.
+    The new network is complete in a folder of its own before the stored one is
+    overwritten, so a failure in between loses nothing.
+    """
+    folder = network_dir or session.work_dir(spark, "network")
+    moment = F.lit(datetime.fromisoformat(since).replace(tzinfo=timezone.utc))
+    osm_nodes, osm_ways = tables.read_osm_nodes(spark, data_dir), tables.read_osm_ways(spark, data_dir)
+    past = net_ops.OsmNetwork(*(t.where(F.col("timestamp") <= moment) for t in (osm_nodes, osm_ways)))
+    nf.write_network(past.nodes, past.links, folder, fmt)
+
+    present, staged = net_ops.OsmNetwork(osm_nodes, osm_ways), session.work_dir(spark, "refreshed-network")
+    nf.write_network(present.nodes, present.links, staged, fmt)
+    nodes, links = nf.read_network(spark, staged, fmt)
+    changes = session.work_dir(spark, "link-changes")
+    net_ops.link_changes(nf.read_links(spark, f"{folder}/links", fmt), links).write.parquet(changes)
+    nf.write_network(nodes, links, folder, fmt)
+    return spark.read.parquet(changes)
+
+
 def network_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The converted network's node table."""
     return ctx.osm_network(spark, data_dir).nodes
@@ -209,6 +240,15 @@ def nearest_link(spark: SparkSession, data_dir: str, max_distance: float = 50.0)
     return snap.nearest_link(pings, link_segment_lines(n), max_distance)
 
 
+def link_traffic_speeds(spark: SparkSession, data_dir: str, max_distance: float = 50.0) -> DataFrame:
+    """Observed median speed of every link by hour of day, from the pings near it."""
+    session.checkpoint_dir(spark)
+    segments = ctx.osm_network(spark, data_dir).link_segments.select(
+        "forward_id", "reverse_id", "from_lon", "from_lat", "to_lon", "to_lat", "speed_mps"
+    )
+    return traffic.link_speeds(_pings(spark, data_dir), segments.checkpoint(eager=True), max_distance)
+
+
 def points_near_lines(spark: SparkSession, data_dir: str, d: float = 25.0) -> DataFrame:
     """Every (ping, road way) pair within d metres."""
     n = ctx.osm_network(spark, data_dir)

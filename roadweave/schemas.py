@@ -20,6 +20,7 @@ OSM_NODES = T.StructType(
     [
         T.StructField("id", T.LongType()),
         T.StructField("version", T.IntegerType()),
+        T.StructField("timestamp", T.TimestampType()),
         T.StructField("latitude", T.DoubleType()),
         T.StructField("longitude", T.DoubleType()),
     ]
@@ -28,6 +29,7 @@ OSM_WAYS = T.StructType(
     [
         T.StructField("id", T.LongType()),
         T.StructField("version", T.IntegerType()),
+        T.StructField("timestamp", T.TimestampType()),
         T.StructField("tags", T.ArrayType(TAG)),
         T.StructField("nodes", T.ArrayType(NODE_REF)),
     ]
