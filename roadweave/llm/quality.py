@@ -113,7 +113,8 @@ def judge_quality(
     language: str = "lang",
     languages: Sequence[str] = ("de", "en", "es", "fr"),
     most_class_distance: float = 0.25,
-    most_word_distance: float = 0.5,
+    most_word_distance: float = 0.24,
+    short_text_allowance: float = 3.0,
     least_chars: int = 200,
     least_words: int = 50,
 ) -> DataFrame:
@@ -126,8 +127,10 @@ def judge_quality(
 
     Texts of fewer than ``least_chars`` characters or ``least_words`` words are too
     short for the respective histogram and aren't judged by it; nor is any text if
-    no document of the ``languages`` gives a reference.  A null text has no words
-    and fails.  Repeated rows are each judged; other columns are left out.
+    no document of the ``languages`` gives a reference.  Function words are about a
+    fifth of prose, so a text without any is only some 0.32 away from it; few words
+    scatter more, so the limit rises by ``short_text_allowance`` / ``n_words``.  A
+    null text has no words and fails.  Repeated rows are each judged; other columns are left out.
     """
     found = shared_table(_features(docs, doc_id, text, language), "quality-counts")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
@@ -157,7 +160,8 @@ def judge_quality(
         }
     )
     near_classes = (F.col("n_chars") < least_chars) | (F.col("class_distance") <= most_class_distance)
-    near_words = (F.col("n_words") < least_words) | (F.col("word_distance") <= most_word_distance)
+    word_limit = most_word_distance + short_text_allowance / F.greatest("n_words", F.lit(1))
+    near_words = (F.col("n_words") < least_words) | (F.col("word_distance") <= word_limit)
     return found.select(
         "doc_id",
         "n_words",
