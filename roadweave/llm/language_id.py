@@ -5,6 +5,10 @@ the language that the markup declares, the suffix of the address, and a prior
 for the host.  How far a declaration or suffix can be trusted, and the priors,
 are counted over all rows.  A host with few pages leans on its parent domain,
 and that on the whole table.
+
+Bayes' rule only weighs the model's languages against each other.  A text in none
+of them is told by its likelihood itself, which is far below what labelled texts
+reach.
 """
 
 from __future__ import annotations
@@ -27,6 +31,11 @@ _LETTERS = np.array(
 )
 #: Neighbouring trigrams repeat each other's evidence; this share of it counts.
 TEXT_WEIGHT = 0.3
+#: By how much the mean log likelihood of a text of one trigram may fall short by
+#: chance; with more trigrams it is less by the root of their number.
+_CHANCE = 20.0
+#: By how much a text may be less likely, per trigram, than the least likely labelled ones.
+_MARGIN = 1.0
 
 
 def _trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,10 +50,12 @@ def _trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class TrigramModel:
-    """Logarithmic trigram probabilities, one row for each language."""
+    """Logarithmic trigram probabilities, one row for each language, and the least
+    fit that a text in each language has."""
 
     languages: tuple[str, ...]
     weights: np.ndarray
+    least_fit: np.ndarray
 
     def scores(self, column: pa.Array) -> np.ndarray:
         """Log likelihood of every row's text under every language."""
@@ -56,6 +67,17 @@ class TrigramModel:
             out[:, k] = sums[ends] - sums[offsets[:-1]]
         return out
 
+    def fits(self, column: pa.Array, scores: np.ndarray) -> np.ndarray:
+        """Mean log likelihood of a trigram of every row under every language, with
+        the allowance for chance.  A text without trigrams fits all."""
+        _, offsets = text_bytes(column)
+        n = np.maximum(np.diff(offsets) - 2, 0)[:, None]
+        return np.where(n > 0, (scores + _CHANCE * np.sqrt(n)) / np.maximum(n, 1), np.inf)
+
+    def knows(self, column: pa.Array, scores: np.ndarray) -> np.ndarray:
+        """Whether every row's text can be in one of the languages."""
+        return (self.fits(column, scores) >= self.least_fit).any(axis=1)
+
 
 def fit_trigrams(
     labelled: DataFrame,
@@ -64,12 +86,19 @@ def fit_trigrams(
     language: str = "lang",
     sample_rows: int = 20_000,
 ) -> TrigramModel:
-    """Count trigrams in a random sample of about ``sample_rows`` labelled texts."""
+    """Count trigrams in a random sample of about ``sample_rows`` labelled texts.
+
+    A quarter of the sample isn't counted but shows how well new texts fit their
+    language; the least likely in a thousand are taken for wrong labels.  A
+    language without texts in that quarter takes the lowest limit of the others;
+    if there are none at all, every text passes.
+    """
     languages = tuple(languages)
     rows = labelled.select(F.col(text).alias("text"), F.lower(language).alias("lang"))
     rows = rows.where(F.col("lang").isin(*languages) & F.col("text").isNotNull())
     total = rows.count()
     rows = rows.sample(min(1.0, sample_rows / max(total, 1)), seed=5)
+    held_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
 
     def count(batches):
         counts = np.zeros((len(languages), _CODES), dtype=np.int64)
@@ -83,10 +112,22 @@ def fit_trigrams(
         )
 
     counts = np.full((len(languages), _CODES), 0.5)
-    found = rows.mapInArrow(count, "which int, code int, n long").groupBy("which", "code").agg(F.sum("n").alias("n"))
+    found = rows.where(~held_out).mapInArrow(count, "which int, code int, n long").groupBy("which", "code").agg(F.sum("n").alias("n"))
     table = found.toArrow()  # at most one row for each language and code
     counts[table["which"].to_numpy(), table["code"].to_numpy()] += table["n"].to_numpy()
-    return TrigramModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32))
+    weights = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+    model = TrigramModel(languages, weights, np.full(len(languages), -np.inf))
+
+    def fit(batches):
+        for batch in batches:
+            fits = model.fits(batch.column(0), model.scores(batch.column(0)))
+            labels = np.array([languages.index(v) for v in batch.column(1).to_pylist()], dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(labels, pa.int32()), pa.array(fits[np.arange(len(labels)), labels])], ["which", "fit"])
+
+    fitted = rows.where(held_out).mapInArrow(fit, "which int, fit double").where(F.col("fit") < float("inf"))
+    least = {r["which"]: r["least"] - _MARGIN for r in fitted.groupBy("which").agg(F.percentile("fit", F.lit(0.001)).alias("least")).collect()}
+    lowest = min(least.values(), default=-np.inf)
+    return TrigramModel(languages, weights, np.array([least.get(k, lowest) for k in range(len(languages))]))
 
 
 def parent_domain(host: Column) -> Column:
@@ -145,8 +186,9 @@ def identify_languages(
     ``declared`` is the language that the markup names, ``url`` the address
     (its host and suffix are evidence), ``host`` overrides the host.  Evidence
     that is missing or null counts for nothing.  A row is accepted if its text has
-    a letter and a language reaches ``least``; the language of a text without
-    letters is null.  Repeated rows are each judged; columns with the names of the
+    a letter, can be in one of the model's languages at all, and a language reaches
+    ``least``.  The language of a text without letters is null; that of a text in
+    none of the languages is the nearest one, and the text is no evidence for others.  Repeated rows are each judged; columns with the names of the
     new ones are replaced.
     """
     languages = model.languages
@@ -165,16 +207,18 @@ def identify_languages(
     )
 
     def score(texts: pa.Array) -> list:
-        logs = TEXT_WEIGHT * model.scores(texts)
+        scores = model.scores(texts)
+        logs = TEXT_WEIGHT * scores
         logs -= logs.max(axis=1, keepdims=True)
         belief = np.exp(logs)
         belief /= belief.sum(axis=1, keepdims=True)
         known = np.array(texts.is_valid())
-        return [[list(x) for x in logs], [list(x) if k else None for x, k in zip(belief, known)]]
+        fitting = pa.array(known & model.knows(texts, scores))
+        return [[list(x) for x in logs], [list(x) if k else None for x, k in zip(belief, known)], fitting]
 
-    new = "text_log array<double>, belief array<double>"
+    new = "text_log array<double>, belief array<double>, fitting boolean"
     signals = ["declared", "suffix", "host"]
-    scored = shared_table(with_text_columns(source, "body", new, score, signals).where("belief is not null"), "language-signals")
+    scored = shared_table(with_text_columns(source, "body", new, score, signals).where("fitting"), "language-signals")
     scored = scored.withColumn("domain", parent_domain(F.col("host")))
     tables = {"host": shared_table(_host_priors(scored, languages, smoothing), "host-priors")}
     for column in ("declared", "suffix"):
@@ -195,5 +239,5 @@ def identify_languages(
         "row.*",
         F.when(known, best).alias("language"),
         F.when(known, 1 / weights).alias("confidence"),
-        F.coalesce(known & (1 / weights >= least), F.lit(False)).alias("accepted"),
+        F.coalesce(F.col("fitting") & (1 / weights >= least), F.lit(False)).alias("accepted"),
     )

@@ -81,6 +81,26 @@ def test_host_and_markup_decide_where_the_text_does_not(spark, data_root):
     assert found[-3]["language"] is None and not found[-3]["accepted"]
 
 
+#: Sentences in languages outside the model, and letter noise made up for the test.
+FOREIGN = [
+    "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+    "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+    "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心,并应以兄弟关系的精神相对待。",
+    "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+    "xq zvkj wpqh rtkzz bvnm qwpx jjkz hgfd plmk wxyz qzx vbn mkjh trwq zzxp lkjq wvbx nmqz",
+]
+
+
+def test_texts_in_other_languages_are_rejected(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    model = language_id.fit_trigrams(docs.where("doc_id % 2 = 0"))
+    foreign = spark.createDataFrame([(-1 - k, t, "en") for k, t in enumerate(FOREIGN)], docs.schema)
+    rows = language_id.identify_languages(docs.where("doc_id % 2 = 1").union(foreign), model, declared=F.col("lang")).collect()
+    assert [r["text"] for r in rows if r["doc_id"] < 0 and r["accepted"]] == []
+    known = [r["accepted"] for r in rows if r["doc_id"] >= 0 and r["language"]]
+    assert sum(known) >= 0.99 * len(known)
+
+
 @pytest.mark.parametrize("rows", ["odd_rows", "no_documents"])
 def test_operators_and_stages_take_odd_and_empty_tables(spark, request, rows, tmp_path):
     docs = request.getfixturevalue(rows)
