@@ -10,11 +10,15 @@ but only suffixes that can have a twin need sorting:
 3. Each task sorts its suffixes deep-shallow: by words of eight bytes to a
    shallow depth; the groups still tied, whose common prefixes are long, are
    ordered like a blind trie, jumping from one branching word to the next.
+4. An anchor at very many places, as in a licence text, would fill its task.  Its
+   equal runs are counted first; the strings of those that are left are dealt out
+   by their own digest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +33,7 @@ ANCHOR_BYTES = 32
 _BASE = 0xD6E8FEB86659FD93
 #: Words of eight bytes compared before the tied groups are ordered as tries.
 SHALLOW_WORDS = 4
-#: Suffixes sorted at once, unless one anchor has more.
+#: Suffixes sorted at once; an anchor that may have more is not sorted.
 SORTED_AT_ONCE = 400_000
 
 
@@ -178,24 +182,50 @@ def _sorted_runs(length: int):
     return run
 
 
-def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
-    """Cut every string of ``length`` or more UTF-8 bytes that occurs at two or
-    more places, in one document or several, from all of them.
+def _digest(text: bytes) -> bytes:
+    return blake2b(text, digest_size=16).digest()
 
-    Returns for every row ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
-    (removed stretches) and ``kept``, the remaining bytes joined.  A cut can fall
-    inside a character.  Strings are judged on the input, and never reach from one
-    document into the next.  A null text is empty.  Repeated rows are copies of each
-    other.  Other columns are left out.
-    """
-    if length < ANCHOR_BYTES + 8:
-        raise ValueError(f"length must be at least {ANCHOR_BYTES + 8} bytes")
-    spark = docs.sparkSession
-    small_batches(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    body = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    docs = docs.select(F.col(doc_id).alias("doc_id"), body.alias("text"), F.xxhash64(body).alias("body"))
-    copies = docs.groupBy("body").agg(F.count("*").alias("copies"))
+
+def _string_digests(length: int):
+    """Digest and place of every string in the runs."""
+
+    def send(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = {"digest": pa.binary(), "body": pa.int64(), "start": pa.int64(), "single": pa.bool_()}
+        columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds.values(), strict=True)]
+        return pa.RecordBatch.from_arrays(columns, list(kinds))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+        for batch in batches:
+            for body, at, text, single in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                for k in range(len(text) - length + 1):
+                    held.append((_digest(text[k : k + length]), body, at + k, single))
+                    if len(held) == 50_000:
+                        yield send(held)
+                        held = []
+        if held:
+            yield send(held)
+
+    return run
+
+
+def _common_stretches(runs: DataFrame, length: int) -> DataFrame:
+    """Repeated stretches of the runs of common anchors, in tasks of any number."""
+    runs = shared_table(runs.drop("anchor"), "common-runs")
+    one = F.any_value(F.struct("body", "at", "run")).alias("one")
+    distinct = runs.groupBy("digest").agg(one, F.count("*").alias("copies"))
+    equal = runs.join(distinct.where("copies > 1").select("digest"), "digest", "left_semi")
+    equal = equal.select("body", F.col("at").alias("start"), (F.col("at") + F.length("run")).alias("end"))
+    strings = distinct.select("one.*", (F.col("copies") == 1).alias("single"))
+    strings = strings.mapInArrow(_string_digests(length), "digest binary, body long, start long, single boolean")
+    twice = strings.groupBy("digest").count().where("count > 1").select("digest")
+    alone = strings.where("single").join(twice, "digest", "left_semi")
+    return equal.union(alone.select("body", "start", (F.col("start") + length).alias("end")))
+
+
+def repeated_runs(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame | None]:
+    """The runs of ``text`` whose anchors occur twice or more: those of anchors with
+    at most ``SORTED_AT_ONCE`` suffixes, and those of common ones, if there are any."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,9 +234,13 @@ def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                     yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["anchor"])
 
     seen = docs.select("text").mapInArrow(anchors, "anchor long").groupBy("anchor").count().where("count > 1")
+    seen = shared_table(seen, "repeated-anchors")
     repeated = broadcast_keys(seen, "anchor")
+    # each place is in so many strings; few anchors can have that many places
+    often = seen.where(F.col("count") > SORTED_AT_ONCE // (length - ANCHOR_BYTES + 1)).select("anchor").toArrow()
+    often = docs.sparkSession.sparkContext.broadcast(often["anchor"].to_numpy())
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch], common: bool) -> Iterator[pa.RecordBatch]:
         bodies_seen: set[int] = set()  # a task sends one of its copies
         for batch in batches:
             for begin, stop in row_runs(batch.column(0)):
@@ -217,17 +251,44 @@ def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                 for first, last, found in anchored_runs(data, offsets, length):
                     row = np.searchsorted(offsets, first, side="right") - 1
                     keep = passes(repeated.value, found.view(np.int64)) & new[row]
+                    keep &= np.isin(found.view(np.int64), often.value) == common
                     first, last, row, found = first[keep], last[keep], row[keep], found[keep]
                     texts = [whole[a:b] for a, b in zip(first.tolist(), (last + length - 1).tolist(), strict=True)]
                     columns = [found.view(np.int64), bodies[row], first - offsets[row]]
+                    digests = [_digest(t) if common else None for t in texts]
                     yield pa.RecordBatch.from_arrays(
-                        [*[pa.array(c, pa.int64()) for c in columns], pa.array(texts, pa.binary())],
-                        ["anchor", "body", "at", "run"],
+                        [*[pa.array(c, pa.int64()) for c in columns], pa.array(texts, pa.binary()), pa.array(digests, pa.binary())],
+                        ["anchor", "body", "at", "run", "digest"],
                     )
 
-    found = docs.select("text", "body").mapInArrow(runs, "anchor long, body long, at long, run binary")
-    found = found.repartition(parts, "anchor").sortWithinPartitions("anchor")
+    kind = "anchor long, body long, at long, run binary, digest binary"
+    texts = docs.select("text", "body")
+    common = texts.mapInArrow(lambda batches: runs(batches, True), kind) if len(often.value) else None
+    return texts.mapInArrow(lambda batches: runs(batches, False), kind), common
+
+
+def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
+    """Cut every string of ``length`` or more UTF-8 bytes that occurs at two or
+    more places, in one document or several, from all of them.
+
+    Returns for every row ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
+    (removed stretches) and ``kept``, the remaining bytes joined.  A cut can fall
+    inside a character.  Strings are judged on the input, and never reach from one
+    document into the next.  A null text is empty.  Repeated rows are copies of each
+    other.  Other columns are left out.
+    """
+    if length < ANCHOR_BYTES + 8:
+        raise ValueError(f"length must be at least {ANCHOR_BYTES + 8} bytes")
+    small_batches(docs.sparkSession)
+    body = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    docs = docs.select(F.col(doc_id).alias("doc_id"), body.alias("text"), F.xxhash64(body).alias("body"))
+    copies = docs.groupBy("body").agg(F.count("*").alias("copies"))
+    found, common = repeated_runs(docs, length)
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = found.drop("digest").repartition(parts, "anchor").sortWithinPartitions("anchor")
     stretches = found.mapInArrow(_sorted_runs(length), "body long, start long, end long")
+    if common is not None:
+        stretches = stretches.union(_common_stretches(common, length))
     stretches = stretches.groupBy("body").agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
     cuts = shared_table(copies.where("copies > 1").join(stretches, "body", "full"), "repeated-stretches")
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roadweave.llm import repeated_text
 
@@ -42,6 +43,18 @@ def test_passages_of_every_length_around_the_limit(spark, prose, monkeypatch):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows} == brute_force(texts, 200)
 
 
+def test_a_passage_in_most_texts_is_not_sorted_in_one_task(spark, prose, monkeypatch):
+    monkeypatch.setattr(repeated_text, "SORTED_AT_ONCE", 3000)
+    footer = prose(1, 80)
+    texts = {k: prose(100 + k, 30) + (footer if k % 4 else "") + prose(500 + k % 90, 45) for k in range(120)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    few, common = repeated_text.repeated_runs(docs.selectExpr("text", "xxhash64(text) as body"), 200)
+    suffixes = few.groupBy("anchor").agg(F.sum(F.length("run") - 199).alias("n"))
+    assert common.count() > 90 and all(r["n"] <= 3000 for r in suffixes.collect())
+    rows = repeated_text.remove_repeated_text(docs).collect()
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows} == brute_force(texts, 200)
+
+
 def test_sorting_finds_exactly_the_suffixes_with_a_twin():
     rng = np.random.default_rng(1)
     for length in (40, 43, 200):
