@@ -12,6 +12,8 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,7 +30,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)(?![A-Za-z0-9_-])")
 #: Base64 in one piece or in lines, as in armoured key files.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}(?:[\r\\]*\n[A-Za-z0-9+/]+)*={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/]+")
 _HEX_BYTES = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 
 #: One class for each of: lower-case hex, other base64 and token characters, the rest.
@@ -92,13 +95,60 @@ def is_token_header(part: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
-def _decoded(candidate: str) -> bytes:
-    """Bytes of a base64 candidate; of none if it isn't whole."""
-    body = re.sub(r"[\r\n=]", "", candidate)
-    try:
-        return base64.b64decode(body + "=" * (-len(body) % 4))
-    except (ValueError, binascii.Error):
-        return b""
+def _decoded(body: str) -> bytes:
+    """Bytes of base64 without padding; a last character that is too many is left out."""
+    body = body[: len(body) - (len(body) % 4 == 1)]
+    return base64.b64decode(body + "=" * (-len(body) % 4))
+
+
+def _stated_sizes(body: str) -> list[int]:
+    """Sizes in bytes that a key at the start of the base64 may have by its own
+    length fields, the largest first."""
+    head = _decoded(body[:32])
+    if head[:1] == b"\x30":
+        outer = _der_length(head, 1)
+        return [sum(outer)] if outer else []
+    private = head.startswith(b"openssh-key-v1\0")
+    if not private and not head[4:].startswith((b"ssh-", b"ecdsa-", b"sk-")):
+        return []
+    data, sizes = _decoded(body), []
+    at, left = (15, 3) if private else (0, len(body))
+    while left and at + 4 <= len(data):
+        at, left = at + 4 + int.from_bytes(data[at : at + 4], "big"), left - 1
+        if private and not left and not sizes:  # the number of keys, then each public key and the private part
+            left, at = int.from_bytes(data[at : at + 4], "big") + 1, at + 4
+            sizes = [0]
+        elif at <= len(data) and not private:
+            sizes.append(at)
+    if private:  # one that is cut off is still a secret
+        return [at if not left and at <= len(data) else len(data)]
+    return sizes[::-1]
+
+
+def _base64_keys(text: str) -> Iterator[tuple[str, int, int]]:
+    """Keys that fill one or more whole lines of base64; what follows on the next
+    line isn't part of them."""
+    if "\\" in text:  # line breaks written as in JSON, with places kept
+        text = text.replace("\\n", "\r\n").replace("\\r", "\r\r")
+    for m in _BASE64.finditer(text):
+        lines = [x.span() for x in _LINE.finditer(text, *m.span())]
+        body = "".join(text[a:b] for a, b in lines)
+        edges = [0, *accumulate(b - a for a, b in lines)]
+        line_at, first = {edge: k for k, edge in enumerate(edges)}, 0
+        while first < len(lines):
+            start, after = edges[first], first + 1
+            opens = edges[after] - start >= 32 and body.startswith(("M", "AAAA", "b3Blbn"), start)
+            for size in _stated_sizes(body[start:]) if opens else ():
+                last = line_at.get(start + (4 * size + 2) // 3)
+                if last is None or last <= first:
+                    continue
+                data = _decoded(body[start : edges[last]])
+                kind = "der_key" if is_der_key(data) else "ssh_key" if is_ssh_key(data) else None
+                if kind:
+                    yield kind, lines[first][0], m.end() if last == len(lines) else lines[last - 1][1]
+                    after = last
+                    break
+            first = after
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
@@ -116,12 +166,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     if "eyJ" in text or "ewo" in text or "eyA" in text:  # a JSON object in base64
         spans += [("signed_token", *m.span()) for m in _TOKEN.finditer(text) if is_token_header(m[1])]
     if _ANY_32.search(classes):
-        for m in _BASE64.finditer(text):
-            data = _decoded(m[0])
-            if is_der_key(data):
-                spans.append(("der_key", *m.span()))
-            elif is_ssh_key(data):
-                spans.append(("ssh_key", *m.span()))
+        spans += _base64_keys(text)
         spans += [("der_key", *m.span()) for m in _HEX_BYTES.finditer(text) if is_der_key(bytes.fromhex(m[0]))]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
