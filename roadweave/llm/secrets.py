@@ -163,7 +163,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     classes = text.encode("utf-8", "replace").translate(_CLASSES)
     if b"h" * 16 in classes:
         spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    if "eyJ" in text or "ewo" in text or "eyA" in text:  # a JSON object in base64
+    if text.count(".") > 1:
         spans += [("signed_token", *m.span()) for m in _TOKEN.finditer(text) if is_token_header(m[1])]
     if _ANY_32.search(classes):
         spans += _base64_keys(text)
