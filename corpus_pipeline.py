@@ -25,11 +25,17 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the least id.
-    Rows with the same id count as one document."""
-    found = near_duplicates.near_duplicates(docs)
-    extra = shared_table(found.where("component_id < doc_id").select("doc_id").distinct(), "duplicate-ids")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates: that with the least id, or one
+    without an id if there is no other.  Of rows with the same id and text one stays.
+    Texts without words are no duplicates and all stay."""
+    body = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(body).alias("body"))
+    has_words = body.rlike(r"[^\x20\x09-\x0D]")
+    keyed = docs.where(has_words).withColumn("__key", key)
+    found = near_duplicates.near_duplicates(keyed, doc_id="__key")
+    extra = found.where("component_id < doc_id").select(F.col("doc_id").alias("__key")).distinct()
+    kept = keyed.join(shared_table(extra, "duplicate-ids"), "__key", "left_anti")
+    return kept.dropDuplicates(["__key"]).select(*docs.columns).union(docs.where(~has_words))
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

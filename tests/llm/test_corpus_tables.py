@@ -112,6 +112,15 @@ def test_operators_and_stages_take_odd_and_empty_tables(spark, request, rows, tm
         assert len(out.collect()) <= 3 * docs.count() + 20
 
 
+def test_documents_delivered_twice_stay_once(spark, prose, tmp_path):
+    rows = [(k, prose(k, 60)) for k in range(5)] * 2 + [(None, prose(1, 60)), (None, prose(9, 60)), (None, prose(9, 60)), (1, prose(8, 60))]
+    rows += [(7, ""), (7, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, str(tmp_path)).collect()
+    expected = {(k, prose(k, 60)): 1 for k in range(5)} | {(None, prose(9, 60)): 1, (1, prose(8, 60)): 1, (7, ""): 2, (None, None): 1}
+    assert Counter(map(tuple, kept)) == expected
+
+
 def test_the_pipeline_keeps_one_of_each_group(spark, corpus, texts, tmp_path):
     corpus.write.parquet(f"{tmp_path}/documents.parquet")
     passage = texts[max(texts)]
