@@ -4,7 +4,9 @@ returns a digest of the result."""
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +16,19 @@ from roadweave.llm import (
     language_id,
     mixing,
     near_duplicates,
+    packing,
+    periodic_runs,
     quality,
     repeated_text,
     secrets,
     sharding,
     token_counts,
     token_files,
+    whitening,
 )
 
+from roadweave.llm.rows import shared_table
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -130,3 +137,72 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify_languages(
         pages, model, "visible", declared=declared, url=F.col("url"), keep=["page_id", "url"]
     )
+
+
+def _with_ids_crc32(rows: DataFrame) -> DataFrame:
+    """Replace ``tokens`` by ``ids_crc32``, the crc32 of the ids as little-endian 32-bit numbers."""
+
+    def digest(batches):
+        for batch in batches:
+            ids = [tokens.values.to_numpy().astype("<u4", copy=False).tobytes() for tokens in batch.column("tokens")]
+            at = batch.schema.get_field_index("tokens")
+            yield batch.set_column(at, "ids_crc32", pa.array([zlib.crc32(i) for i in ids], pa.int64()))
+
+    kinds = [f"`{n}` {'long' if n == 'tokens' else kind}" for n, kind in rows.dtypes]
+    return rows.mapInArrow(digest, ", ".join(kinds).replace("`tokens`", "ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None, capacity: int = 2048) -> DataFrame:
+    """Every document's place in as few training sequences as possible."""
+    docs = _table(spark, folder, "documents")
+    return _with_ids_crc32(packing.pack_documents(docs, _tokenizer("byte_bpe_50k.json", tokenizers), capacity))
+
+
+def repeated_word_runs(docs: DataFrame) -> DataFrame:
+    """Digest of the periodic runs of every document, with the run of the most repeats: of
+    several, the first, then the one with the shortest period."""
+    found = periodic_runs.mark_runs(docs, keep=["doc_id"])
+    rank = lambda r: F.struct((r["length"] / r["period"]).alias("repeats"), (-r["start"]).alias("s"), (-r["period"]).alias("p"), r.alias("run"))
+    found = found.withColumn("most", F.array_max(F.transform("runs", rank))["run"])
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000L * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 4) -> DataFrame:
+    """Every embedding on the first whitened axes, one row for each axis, with how well they
+    are whitened: the largest entry of their covariance less the identity."""
+    rows, fit = whitening.whiten(_table(spark, folder, "embeddings"), components=components)
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fit is None:
+        return spark.createDataFrame([], columns)
+    rows = shared_table(rows, "whitened-vectors")
+    axes = range(fit.matrix.shape[1])
+    distinct = rows.groupBy("x").agg(F.any_value("whitened").alias("w"))
+    products = [F.avg(F.col("w")[i] * F.col("w")[j]) - F.avg(F.col("w")[i]) * F.avg(F.col("w")[j]) for i in axes for j in axes]
+    found = distinct.agg(F.array(*products).alias("c")).first()["c"]
+    error = max([abs(c - (k // len(axes) == k % len(axes))) for k, c in enumerate(found)], default=None)
+    sums = F.array(*[F.lit(int(s)).cast("long") for s in fit.sums])
+    away = F.zip_with("x", sums, lambda x, s: (x * fit.n - s) * (x * fit.n - s))
+    shares = F.array(*[F.lit(float(v)) for v in fit.variances / fit.variances.sum()])
+    return rows.select(
+        F.col("id").alias("vec_id"),
+        F.aggregate(away, F.lit(0).cast("long"), lambda total, a: total + a).alias("deviation"),
+        F.posexplode("whitened").alias("axis", "whitened"),
+    ).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(fit.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        shares[F.col("axis")].alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
