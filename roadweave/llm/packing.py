@@ -251,7 +251,8 @@ def pack_documents(
 
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     numbered = counted.select("part", "length", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    placed = numbered.mapInArrow(number, "part int, length long, nth long, sequence_id long, offset long")
+    kind = "part int, length long, nth long, sequence_id long, offset long"
+    placed = shared_table(numbered.mapInArrow(number, kind), "piece-places")
     return pieces.join(placed, ["part", "length", "nth"]).select(
         "doc_id", "piece", "start", "length", "tokens", "sequence_id", "offset"
     )
