@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
-from ..operators import grid, linear, measure, paths, regions, snap, traffic
+from ..operators import grid, islands, linear, measure, paths, regions, snap, traffic
 from ..operators import network as net_ops
 from ..sources import network_files as nf
 from ..sources import tables
@@ -178,6 +178,13 @@ def conversion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return net_ops.conversion_counts(ctx.osm_network(spark, data_dir))
 
 
+def network_islands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vertex, the group of vertices that it can reach and return from: routing between
+    two groups fails in at least one direction."""
+    nodes, links = ctx.materialized_network(spark, data_dir)
+    return islands.islands(links, paths.vertex_coordinates(links, net_ops.vertices(nodes, links)))
+
+
 def nodes_in_box(spark: SparkSession, data_dir: str, box: tuple | None = None) -> DataFrame:
     """Network nodes inside a box (default: the first valid zone's box)."""
     b = box or ctx.first_valid_zone_box(spark, data_dir)
@@ -706,31 +713,31 @@ def isochrone_from_point(spark: SparkSession, data_dir: str, lon=None, lat=None,
     return labels.select("id", F.col("cost").alias("travel_time"))
 
 
+def _snapped_requests(spark: SparkSession, data_dir: str, nodes: DataFrame) -> DataFrame:
+    """request_id, cost_kind, origin_node and dest_node of every trip request."""
+    points = ctx.node_points(nodes)
+    ends = [
+        snap.nearest_node(_request_probes(spark, data_dir, end), points).select(
+            F.col("probe_id").alias("request_id"), F.col("node_id").alias(f"{end}_node")
+        )
+        for end in ("origin", "dest")
+    ]
+    kind = F.lower(F.trim(F.col("cost_type")))
+    kind = F.when(F.col("cost_type").isNull(), F.lit("distance")).when(kind.isin(*net_ops.COST_KINDS), kind)
+    requests = tables.read_trip_requests(spark, data_dir).select("request_id", kind.alias("cost_kind"))
+    return requests.join(ends[0], "request_id").join(ends[1], "request_id").checkpoint(eager=True)
+
+
 def trip_route_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least cost from every trip request's snapped origin to its snapped
     destination, by the requested cost kind."""
     nodes, links = ctx.materialized_network(spark, data_dir)
-    pts = ctx.node_points(nodes)
-    req = tables.read_trip_requests(spark, data_dir)
-    o = snap.nearest_node(_request_probes(spark, data_dir, "origin"), pts).select(
-        F.col("probe_id").alias("request_id"), F.col("node_id").alias("origin_node")
-    )
-    d = snap.nearest_node(_request_probes(spark, data_dir, "dest"), pts).select(
-        F.col("probe_id").alias("request_id"), F.col("node_id").alias("dest_node")
-    )
-    kind = F.lower(F.trim(F.col("cost_type")))
-    kind = F.when(F.col("cost_type").isNull(), F.lit("distance")).when(kind.isin("distance", "travel_time"), kind)
-    r = req.select("request_id", kind.alias("cost_kind")).join(o, "request_id").join(d, "request_id")
-    r = r.checkpoint(eager=True)
-    answers = []
-    verts = net_ops.vertices(nodes, links)
-    lm = _landmarks(spark, data_dir, nodes).checkpoint(eager=True)
-    for k in net_ops.COST_KINDS:
-        pairs = r.where((F.col("cost_kind") == k) & F.col("origin_node").isNotNull() & F.col("dest_node").isNotNull())
-        got = paths.pair_costs(spark, links, pairs, _weight(k), lm, verts)
-        answers.append(got.select("origin_node", "dest_node", F.lit(k).alias("cost_kind"), "cost"))
-    found = answers[0].unionByName(answers[1])
-    return r.join(found, ["origin_node", "dest_node", "cost_kind"], "left").select(
+    requests, answers = _snapped_requests(spark, data_dir, nodes), []
+    for kind in net_ops.COST_KINDS:
+        pairs = requests.where((F.col("cost_kind") == kind) & F.col("origin_node").isNotNull() & F.col("dest_node").isNotNull())
+        found = paths.pair_costs(spark, links, pairs, _weight(kind), net_ops.vertices(nodes, links))
+        answers.append(found.withColumn("cost_kind", F.lit(kind)))
+    return requests.join(answers[0].union(answers[1]), ["origin_node", "dest_node", "cost_kind"], "left").select(
         "request_id", "origin_node", "dest_node", "cost_kind", "cost"
     )
 
