@@ -86,7 +86,7 @@ def mark_benchmark_text(
     item_id: str = "item_id",
     item_text: str = "text",
     window: int = 10,
-    block_bytes: int = 32 << 20,
+    block_bytes: int = 2 << 20,
     keep: list[str] | None = None,
 ) -> DataFrame:
     """Find benchmark passages in documents.

@@ -8,8 +8,9 @@ so what passes must be joined or compared exactly afterwards.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: 16 MB.
@@ -31,3 +32,14 @@ def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the hashes the filter lets through."""
     place = hashes & (BITS - 1)
     return ((bits[place >> 6] >> (place & 63)) & 1).astype(bool)
+
+
+def may_be_in(keys: DataFrame, key: str, hashes: Column) -> Column:
+    """Whether a column of hashes passes the filter of ``key``."""
+    bits = broadcast_keys(keys, key)
+
+    @F.pandas_udf("boolean")
+    def check(values: pd.Series) -> pd.Series:
+        return pd.Series(passes(bits.value, values.to_numpy()))
+
+    return check(hashes)

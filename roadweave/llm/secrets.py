@@ -95,22 +95,34 @@ def is_token_header(part: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def _signed_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of signed tokens.  A part that is no header may stand before one."""
+    at = 0
+    while m := _TOKEN.search(text, at):
+        if is_token_header(m[1]):
+            yield m.span()
+            at = m.end()
+        else:
+            at = m.end(1) + 1
+
+
 def _decoded(body: str) -> bytes:
     """Bytes of base64 without padding; a last character that is too many is left out."""
     body = body[: len(body) - (len(body) % 4 == 1)]
     return base64.b64decode(body + "=" * (-len(body) % 4))
 
 
-def _stated_sizes(body: str) -> list[int]:
-    """Sizes in bytes that a key at the start of the base64 may have by its own
-    length fields, the largest first."""
-    head = _decoded(body[:32])
+def _stated_sizes(body: str, start: int) -> list[int]:
+    """Sizes in bytes that a key at a place of the base64 may have by its own length
+    fields, the largest first."""
+    head = _decoded(body[start : start + 32])
     if head[:1] == b"\x30":
         outer = _der_length(head, 1)
         return [sum(outer)] if outer else []
     private = head.startswith(b"openssh-key-v1\0")
     if not private and not head[4:].startswith((b"ssh-", b"ecdsa-", b"sk-")):
         return []
+    body = body[start:]
     data, sizes = _decoded(body), []
     at, left = (15, 3) if private else (0, len(body))
     while left and at + 4 <= len(data):
@@ -138,7 +150,7 @@ def _base64_keys(text: str) -> Iterator[tuple[str, int, int]]:
         while first < len(lines):
             start, after = edges[first], first + 1
             opens = edges[after] - start >= 32 and body.startswith(("M", "AAAA", "b3Blbn"), start)
-            for size in _stated_sizes(body[start:]) if opens else ():
+            for size in _stated_sizes(body, start) if opens else ():
                 last = line_at.get(start + (4 * size + 2) // 3)
                 if last is None or last <= first:
                     continue
@@ -164,7 +176,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     if b"h" * 16 in classes:
         spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if text.count(".") > 1:
-        spans += [("signed_token", *m.span()) for m in _TOKEN.finditer(text) if is_token_header(m[1])]
+        spans += [("signed_token", *span) for span in _signed_tokens(text)]
     if _ANY_32.search(classes):
         spans += _base64_keys(text)
         spans += [("der_key", *m.span()) for m in _HEX_BYTES.finditer(text) if is_der_key(bytes.fromhex(m[0]))]

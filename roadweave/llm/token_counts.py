@@ -38,7 +38,7 @@ def load_sentencepiece(file: str):
 def pre_tokens(text: str) -> list[str]:
     """The text's pre-tokens, each without the one blank (real, or the one
     the tokenizer puts before a text) that leads it."""
-    if "  " in text or text[-1:] == " ":
+    if "  " in text or text[:1] == " " or text[-1:] == " ":
         return [unit[1:] for unit in _UNITS.findall(" " + text)]
     return text.split(" ")
 

@@ -121,6 +121,17 @@ def test_documents_delivered_twice_stay_once(spark, prose, tmp_path):
     assert Counter(map(tuple, kept)) == expected
 
 
+def test_stages_leave_columns_of_the_input_alone(spark, corpus, tmp_path):
+    benchmark = [("b1", "ten words that no other text of this small corpus has anywhere")]
+    spark.createDataFrame(benchmark, "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    names = ["n_words", "items", "language", "hit_words", "row", "key"]
+    docs = corpus.where("text is not null").select("*", *[F.lit(f"own {n}").alias(n) for n in names])
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        assert [tuple(r) for r in kept.select(*names).distinct().collect()] == [tuple(f"own {n}" for n in names)]
+
+
 def test_the_pipeline_keeps_one_of_each_group(spark, corpus, texts, tmp_path):
     corpus.write.parquet(f"{tmp_path}/documents.parquet")
     passage = texts[max(texts)]
