@@ -91,7 +91,7 @@ def directed_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctx.osm_network(spark, data_dir).directed_links
 
 
-def osm_to_network(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+def osm_to_network(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "json") -> DataFrame:
     """Convert the map extract and store the network.
 
     Writes ``nodes`` and ``links`` in the given format, the ways that couldn't be
@@ -427,14 +427,10 @@ def network_json_sink(spark: SparkSession, data_dir: str, out_dir: str | None =
 def network_json_source(
     spark: SparkSession, data_dir: str, partitions: int = 0, network_dir: str | None = None
 ) -> DataFrame:
-    """Load a JSON network (default: one converted now) with declared schemas.
-    Returns its nodes; fails if a link names an end that is not among them."""
+    """Load a JSON network (default: one converted now) with declared schemas and return its
+    nodes.  A missing field is null; links may lead to nodes that aren't listed."""
     folder = network_dir or _written_network(spark, data_dir, "json")
-    nodes, links = nf.read_network(spark, folder, "json", partitions)
-    ends = links.select(F.explode(F.array("tail", "head")).alias("id"))
-    if not ends.join(nodes, "id", "left_anti").isEmpty():
-        raise ValueError(f"{folder} has links between nodes that it lacks")
-    return nodes
+    return nf.read_network(spark, folder, "json", partitions)[0]
 
 
 def nodes_csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -499,8 +495,8 @@ def network_file_layout(
 def network_format_convert(
     spark: SparkSession,
     data_dir: str,
-    in_format: str = "csv",
-    out_format: str = "parquet",
+    in_format: str = "json",
+    out_format: str = "json",
     in_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:

@@ -87,3 +87,19 @@ def test_zone_reachability_by_hand(spark, sf0001):
         reached = sum(near.get(i, 1e9) <= 60.0 for i in inside)
         assert (r["vertices"], r["reached"]) == (len(inside), reached)
         assert r["share"] == (reached / len(inside) if inside else None)
+
+
+def test_defaults_fit_each_other(spark, sf0001, tmp_path):
+    jobs.osm_to_network(spark, sf0001, str(tmp_path / "net"))
+    lon, lat = context.first_depot(spark, sf0001)
+    rows = jobs.stored_network_routes(spark, "/absent", str(tmp_path / "net"), lon=lon, lat=lat)
+    costs = {r["id"]: r["travel_time"] for r in jobs.isochrone_from_point(spark, sf0001, lon, lat, 30.0).collect()}
+    assert 0 < len(costs) <= rows.where("minCost < double('Infinity')").count() and max(costs.values()) <= 30.0
+
+
+def test_json_fields_that_are_missing_are_null(spark, tmp_path):
+    for name, line in (("nodes", '{"id": 7}'), ("links", '{"id": 3, "tail": 7}')):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "part-0.json").write_text(line + "\n")
+    nodes = jobs.network_json_source(spark, "/absent", network_dir=str(tmp_path)).collect()
+    assert [(r["id"], r["point"]) for r in nodes] == [(7, None)]
