@@ -11,21 +11,21 @@ but only suffixes that can have a twin need sorting:
    shallow depth; the groups still tied, whose common prefixes are long, are
    ordered like a blind trie, jumping from one branching word to the next.
 4. An anchor at very many places, as in a licence text, would fill its task.  Its
-   equal runs are counted first; the strings of those that are left are dealt out
-   by their own digest.
+   runs are halved, by how far from the anchor their strings start, until few enough
+   share the text that a half's strings have in common.  Equal pieces are merged on
+   the way, and pieces whose common text occurs once are dropped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadweave.llm.key_filter import broadcast_keys, passes
+from roadweave.llm.key_filter import broadcast_keys, may_be_in, passes
 from roadweave.llm.rows import shared_table, small_batches
 from roadweave.llm.text_arrays import _BYTE_CODES, SEGMENT_BYTES, mix, row_runs, text_bytes
 
@@ -33,7 +33,7 @@ ANCHOR_BYTES = 32
 _BASE = 0xD6E8FEB86659FD93
 #: Words of eight bytes compared before the tied groups are ordered as tries.
 SHALLOW_WORDS = 4
-#: Suffixes sorted at once; an anchor that may have more is not sorted.
+#: Suffixes sorted at once; the runs of an anchor that may have more are halved first.
 SORTED_AT_ONCE = 400_000
 
 
@@ -182,45 +182,77 @@ def _sorted_runs(length: int):
     return run
 
 
-def _digest(text: bytes) -> bytes:
-    return blake2b(text, digest_size=16).digest()
-
-
-def _string_digests(length: int):
-    """Digest and place of every string in the runs."""
-
-    def send(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = {"digest": pa.binary(), "body": pa.int64(), "start": pa.int64(), "single": pa.bool_()}
-        columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds.values(), strict=True)]
-        return pa.RecordBatch.from_arrays(columns, list(kinds))
+def _by_anchor_place(length: int):
+    """Cut runs wherever their strings' first anchor changes, and add ``ahead``: how
+    many bytes the anchor stands behind the first string's start."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
         for batch in batches:
-            for body, at, text, single in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                for k in range(len(text) - length + 1):
-                    held.append((_digest(text[k : k + length]), body, at + k, single))
-                    if len(held) == 50_000:
-                        yield send(held)
-                        held = []
-        if held:
-            yield send(held)
+            pieces: list[tuple] = []
+            for anchor, body, at, text in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                first, starts = 0, len(text) - length + 1
+                for place in np.flatnonzero(_anchor_hashes(np.frombuffer(text, np.uint8)).view(np.int64) == anchor).tolist():
+                    if first < starts:
+                        last = min(place, starts - 1)
+                        pieces.append((body, at + first, text[first : last + length], place - first))
+                    first = place + 1
+            columns = [list(c) for c in zip(*pieces, strict=True)] or [[], [], [], []]
+            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int32()]
+            made = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(made, ["body", "at", "run", "ahead"])
 
     return run
 
 
-def _common_stretches(runs: DataFrame, length: int) -> DataFrame:
-    """Repeated stretches of the runs of common anchors, in tasks of any number."""
-    runs = shared_table(runs.drop("anchor"), "common-runs")
-    one = F.any_value(F.struct("body", "at", "run")).alias("one")
-    distinct = runs.groupBy("digest").agg(one, F.count("*").alias("copies"))
-    equal = runs.join(distinct.where("copies > 1").select("digest"), "digest", "left_semi")
-    equal = equal.select("body", F.col("at").alias("start"), (F.col("at") + F.length("run")).alias("end"))
-    strings = distinct.select("one.*", (F.col("copies") == 1).alias("single"))
-    strings = strings.mapInArrow(_string_digests(length), "digest binary, body long, start long, single boolean")
-    twice = strings.groupBy("digest").count().where("count > 1").select("digest")
-    alone = strings.where("single").join(twice, "digest", "left_semi")
-    return equal.union(alone.select("body", "start", (F.col("start") + length).alias("end")))
+def _halves(pieces: DataFrame, size: int, length: int) -> DataFrame:
+    """Cut pieces so that ``ahead // size`` is the same for all strings of each."""
+    least = F.expr(f"ahead - length(run) + {length}")
+    edge = F.greatest(least, F.expr(f"ahead - ahead % {size}"))
+    pieces = pieces.withColumns({"least": least, "edge": edge})
+    near = F.expr(f"struct(at, substring(run, 1, ahead - edge + {length}) AS run, ahead)")
+    far = F.expr("struct(at + ahead - edge + 1 AS at, substring(run, ahead - edge + 2) AS run, edge - 1 AS ahead)")
+    cut = F.explode(F.when(F.col("least") < F.col("edge"), F.array(near, far)).otherwise(F.array(near)))
+    return pieces.select("body", "settled", cut.alias("piece")).select("body", "settled", "piece.*")
+
+
+def _core(size: int, length: int) -> Column:
+    """Hash of the text that all strings have in common whose anchor is equally far
+    ahead, in steps of ``size``."""
+    common = F.expr(f"substring(run, ahead % {size} + 1, {length - size + 1})")
+    return F.xxhash64(F.lit(size), F.expr(f"ahead div {size}"), common)
+
+
+def _common_stretches(runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """The runs of common anchors as equal stretches (body, start, end), and pieces of
+    the rest that can be sorted (anchor, body, at, run)."""
+    pieces = runs.mapInArrow(_by_anchor_place(length), "body long, at long, run binary, ahead int")
+    pieces = pieces.withColumn("settled", F.lit(False))
+    size, equal, few = 1 << (length - ANCHOR_BYTES).bit_length() - 1, None, None
+    while size:
+        digest = F.unhex(F.sha2("run", 256)).alias("digest")
+        pieces = shared_table(_halves(pieces, size, length).select("*", digest), "common-pieces")
+        # one piece of each text goes on, to be compared with those that share a part of it
+        one = F.any_value(F.struct("body", "at", "run", "ahead")).alias("one")
+        merged = pieces.groupBy("digest").agg(one, F.count("*").alias("copies"), F.bool_or("settled").alias("settled"))
+        merged = shared_table(merged.select("digest", "one.*", "copies", "settled"), "merged-pieces")
+        found = pieces.where("NOT settled").join(merged.where("copies > 1").select("digest"), "digest", "left_semi")
+        found = found.select("body", F.col("at").alias("start"), (F.col("at") + F.length("run")).alias("end"))
+        equal = found if equal is None else equal.union(found)
+        settled = (F.col("settled") | (F.col("copies") > 1)).alias("settled")
+        rest = merged.select("body", "at", "run", "ahead", settled, _core(size, length).alias("core"))
+        suffixes = F.sum(F.length("run") - length + 1).alias("suffixes")
+        cores = rest.groupBy("core").agg(suffixes, F.count("*").alias("n")).where("n > 1")
+        cores = shared_table(cores, "shared-cores")
+        rest = rest.where(may_be_in(cores, "core", F.col("core")))
+        many = cores.where(F.col("suffixes") > SORTED_AT_ONCE)
+        # at size 1 the common text is the whole string, which merging left once
+        size = 0 if many.isEmpty() else size // 2
+        if size:
+            common = may_be_in(many, "core", F.col("core"))
+            pieces, rest = rest.where(common).drop("core"), rest.where(~common)
+        rest = rest.select(F.col("core").alias("anchor"), "body", "at", "run")
+        few = rest if few is None else few.union(rest)
+    return equal, few
 
 
 def repeated_runs(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame | None]:
@@ -236,9 +268,8 @@ def repeated_runs(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame |
     seen = docs.select("text").mapInArrow(anchors, "anchor long").groupBy("anchor").count().where("count > 1")
     seen = shared_table(seen, "repeated-anchors")
     repeated = broadcast_keys(seen, "anchor")
-    # each place is in so many strings; few anchors can have that many places
-    often = seen.where(F.col("count") > SORTED_AT_ONCE // (length - ANCHOR_BYTES + 1)).select("anchor").toArrow()
-    often = docs.sparkSession.sparkContext.broadcast(often["anchor"].to_numpy())
+    # each place is in so many strings; a rare anchor that passes by chance does no harm
+    often = broadcast_keys(seen.where(F.col("count") > SORTED_AT_ONCE // (length - ANCHOR_BYTES + 1)), "anchor")
 
     def runs(batches: Iterator[pa.RecordBatch], common: bool) -> Iterator[pa.RecordBatch]:
         bodies_seen: set[int] = set()  # a task sends one of its copies
@@ -251,19 +282,16 @@ def repeated_runs(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame |
                 for first, last, found in anchored_runs(data, offsets, length):
                     row = np.searchsorted(offsets, first, side="right") - 1
                     keep = passes(repeated.value, found.view(np.int64)) & new[row]
-                    keep &= np.isin(found.view(np.int64), often.value) == common
+                    keep &= passes(often.value, found.view(np.int64)) == common
                     first, last, row, found = first[keep], last[keep], row[keep], found[keep]
                     texts = [whole[a:b] for a, b in zip(first.tolist(), (last + length - 1).tolist(), strict=True)]
                     columns = [found.view(np.int64), bodies[row], first - offsets[row]]
-                    digests = [_digest(t) if common else None for t in texts]
-                    yield pa.RecordBatch.from_arrays(
-                        [*[pa.array(c, pa.int64()) for c in columns], pa.array(texts, pa.binary()), pa.array(digests, pa.binary())],
-                        ["anchor", "body", "at", "run", "digest"],
-                    )
+                    made = [*[pa.array(c, pa.int64()) for c in columns], pa.array(texts, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(made, ["anchor", "body", "at", "run"])
 
-    kind = "anchor long, body long, at long, run binary, digest binary"
+    kind = "anchor long, body long, at long, run binary"
     texts = docs.select("text", "body")
-    common = texts.mapInArrow(lambda batches: runs(batches, True), kind) if len(often.value) else None
+    common = texts.mapInArrow(lambda batches: runs(batches, True), kind) if often.value.any() else None
     return texts.mapInArrow(lambda batches: runs(batches, False), kind), common
 
 
@@ -285,10 +313,13 @@ def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     copies = docs.groupBy("body").agg(F.count("*").alias("copies"))
     found, common = repeated_runs(docs, length)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = found.drop("digest").repartition(parts, "anchor").sortWithinPartitions("anchor")
+    if common is not None:
+        equal, few = _common_stretches(common, length)
+        found = found.union(few)
+    found = found.repartition(parts, "anchor").sortWithinPartitions("anchor")
     stretches = found.mapInArrow(_sorted_runs(length), "body long, start long, end long")
     if common is not None:
-        stretches = stretches.union(_common_stretches(common, length))
+        stretches = stretches.union(equal)
     stretches = stretches.groupBy("body").agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
     cuts = shared_table(copies.where("copies > 1").join(stretches, "body", "full"), "repeated-stretches")
 
