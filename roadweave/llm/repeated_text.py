@@ -227,7 +227,8 @@ def _common_stretches(runs: DataFrame, length: int) -> tuple[DataFrame, DataFram
     the rest that can be sorted (anchor, body, at, run)."""
     pieces = runs.mapInArrow(_by_anchor_place(length), "body long, at long, run binary, ahead int")
     pieces = pieces.withColumn("settled", F.lit(False))
-    size, equal, few = 1 << (length - ANCHOR_BYTES).bit_length() - 1, None, None
+    # at first a run is one piece, whose strings have the anchor in common; then by powers of two
+    size, equal, few = length - ANCHOR_BYTES + 1, None, None
     while size:
         digest = F.unhex(F.sha2("run", 256)).alias("digest")
         pieces = shared_table(_halves(pieces, size, length).select("*", digest), "common-pieces")
@@ -246,7 +247,7 @@ def _common_stretches(runs: DataFrame, length: int) -> tuple[DataFrame, DataFram
         rest = rest.where(may_be_in(cores, "core", F.col("core")))
         many = cores.where(F.col("suffixes") > SORTED_AT_ONCE)
         # at size 1 the common text is the whole string, which merging left once
-        size = 0 if many.isEmpty() else size // 2
+        size = 0 if size == 1 or many.isEmpty() else 1 << (size - 1).bit_length() - 1
         if size:
             common = may_be_in(many, "core", F.col("core"))
             pieces, rest = rest.where(common).drop("core"), rest.where(~common)
