@@ -115,16 +115,18 @@ def network_refresh(
 ) -> DataFrame:
     """Bring a stored network up to date and list the links that changed.
 
-    The map as it was at ``since`` (UTC) is converted and stored in
-    ``network_dir``, and replaced there by the conversion of the whole extract.
-    The new network is complete in a folder of its own before the stored one is
-    overwritten, so a failure in between loses nothing.
+    The links stored in ``network_dir`` are compared with the conversion of the
+    whole extract, which then replaces them.  If no links are stored there, the map
+    as it was at ``since`` (UTC) is converted and stored first.  The new network is
+    complete in a folder of its own before the stored one is touched; if the job
+    stops while overwriting it, run the job again.
     """
     folder = network_dir or session.work_dir(spark, "network")
     moment = F.lit(datetime.fromisoformat(since).replace(tzinfo=timezone.utc))
     osm_nodes, osm_ways = tables.read_osm_nodes(spark, data_dir), tables.read_osm_ways(spark, data_dir)
-    past = net_ops.OsmNetwork(*(t.where(F.col("timestamp") <= moment) for t in (osm_nodes, osm_ways)))
-    nf.write_network(past.nodes, past.links, folder, fmt)
+    if not nf.is_written(spark, f"{folder}/links"):
+        past = net_ops.OsmNetwork(*(t.where(F.col("timestamp") <= moment) for t in (osm_nodes, osm_ways)))
+        nf.write_network(past.nodes, past.links, folder, fmt)
 
     present, staged = net_ops.OsmNetwork(osm_nodes, osm_ways), session.work_dir(spark, "refreshed-network")
     nf.write_network(present.nodes, present.links, staged, fmt)

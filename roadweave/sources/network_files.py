@@ -155,6 +155,12 @@ def read_network(spark: SparkSession, folder: str, fmt: str = "json", partitions
     )
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to the end at ``path``."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
 def data_files(spark: SparkSession, path: str, fmt: str) -> int:
     """Number of data files of a written table."""
     fmt = check_format(fmt)

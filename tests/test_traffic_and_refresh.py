@@ -73,3 +73,12 @@ def test_refresh_lists_changes_and_updates_the_store(spark, extract):
     assert {r["id"] for r in links.collect()} == ids(1) | ids(2) | ids(4)
     assert sorted(map(tuple, nodes.collect())) == sorted(map(tuple, jobs.network_nodes(spark, extract).collect()))
     assert jobs.network_refresh(spark, extract, since="2027-01-01 00:00:00", network_dir=store).count() == 0
+
+
+def test_refresh_compares_with_what_is_stored(spark, extract):
+    store, present = f"{extract}/stored", f"{extract}/present"
+    jobs.osm_to_network(spark, extract, out_dir=present, fmt="parquet")
+    nodes, links = network_files.read_network(spark, present, "parquet")
+    network_files.write_network(nodes, links.where("id != 2 * 131072"), store, "parquet")
+    assert [tuple(r) for r in jobs.network_refresh(spark, extract, network_dir=store).collect()] == [(2 * 131072, "added")]
+    assert jobs.network_refresh(spark, extract, network_dir=store).count() == 0
