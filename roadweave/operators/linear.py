@@ -136,41 +136,51 @@ def point_line_distances(pings: DataFrame, polylines: DataFrame) -> DataFrame:
     return best.select("ping_id", F.col("road_hint").alias("way_id"), (F.lit(K) * F.col("_d")).alias("distance_m"))
 
 
+def _segment_feet(points: Column, lon: Column, lat: Column) -> Column:
+    """For each segment of a line, the distance of a place from it in scaled degrees, its number
+    (1-based) and where along it the foot lies: ``array<struct<dist, seg, t>>``.  The same sums as
+    in ``geo.segment_foot``, in steps, so that costly values aren't worked out again."""
+
+    def planar(i: Column) -> Column:
+        a, b = points[i - 1], points[i]
+        c = geo.cos_deg((lat + a["lat"] + b["lat"]) / 3.0)
+        sides = {"abx": (b["lon"] - a["lon"]) * c, "aby": b["lat"] - a["lat"], "apx": (lon - a["lon"]) * c, "apy": lat - a["lat"]}
+        return F.struct(i.alias("seg"), *[side.alias(name) for name, side in sides.items()])
+
+    def along(s: Column) -> Column:
+        ab2 = s["abx"] * s["abx"] + s["aby"] * s["aby"]
+        t = F.least(F.lit(1.0), F.greatest(F.lit(0.0), (s["apx"] * s["abx"] + s["apy"] * s["aby"]) / ab2))
+        return F.struct(s.alias("s"), F.when(ab2 == 0.0, F.lit(0.0)).otherwise(t).alias("t"))
+
+    def foot(f: Column) -> Column:
+        s, t = f["s"], f["t"]
+        dx, dy = s["apx"] - t * s["abx"], s["apy"] - t * s["aby"]
+        return F.struct(F.sqrt(dx * dx + dy * dy).alias("dist"), s["seg"].alias("seg"), t.alias("t"))
+
+    segments = F.sequence(F.lit(1), F.size(points) - 1)
+    return F.transform(F.transform(F.transform(segments, planar), along), foot)
+
+
 def project_onto_lines(pings: DataFrame, polylines: DataFrame) -> DataFrame:
     """Foot, segment, offset and fraction of each ping on its hinted line (lines
     of at least two points).  Each segment uses the cosine of the mean latitude
     of the ping and the segment's ends; the first segment with the least
-    distance wins (``min`` over (distance, segment))."""
-    segs = line_segments(polylines, 2).withColumnRenamed("way_id", "road_hint")
-    j = pings.join(segs, "road_hint", "inner")
-    c = geo.cos_deg((F.col("lat") + F.col("a_lat") + F.col("b_lat")) / 3.0)
-    foot = geo.segment_foot("lon", "lat", "a_lon", "a_lat", "b_lon", "b_lat", c)
-    scored = j.select(
-        "ping_id",
-        "road_hint",
-        F.struct(
-            foot["dist"].alias("dist"),
-            F.col("seg"),
-            foot["t"].alias("t"),
-            "a_lon",
-            "a_lat",
-            "b_lon",
-            "b_lat",
-            "before_m",
-            "seg_m",
-            "total_m",
-        ).alias("_s"),
-    )
-    best = scored.groupBy("ping_id", "road_hint").agg(F.min("_s").alias("_b"))
-    t = F.col("_b.t")
-    offset = F.col("_b.before_m") + t * F.col("_b.seg_m")
-    total = F.col("_b.total_m")
-    return best.select(
+    distance wins.  A ping stays one row: its segments are compared inside it, so
+    that only pings and lines are shuffled and sorted."""
+    lines = polylines.where(F.size("points") >= 2).select(F.col("way_id").alias("road_hint"), "points")
+    lines = lines.withColumn("_cum", cumulative_lengths(F.col("points")))
+    best = F.array_min(_segment_feet(F.col("points"), F.col("lon"), F.col("lat"))).alias("_b")
+    found = pings.join(lines, "road_hint", "inner").select("ping_id", "road_hint", "points", "_cum", best)
+    seg, t = F.col("_b.seg"), F.col("_b.t")
+    a, b = F.col("points")[seg - 1], F.col("points")[seg]
+    offset = F.col("_cum")[seg - 1] + t * _seg_len(a, b)
+    total = F.element_at("_cum", -1)
+    return found.select(
         "ping_id",
         F.col("road_hint").alias("way_id"),
-        F.col("_b.seg").alias("segment"),
-        (F.col("_b.a_lon") + t * (F.col("_b.b_lon") - F.col("_b.a_lon"))).alias("lon"),
-        (F.col("_b.a_lat") + t * (F.col("_b.b_lat") - F.col("_b.a_lat"))).alias("lat"),
+        seg.alias("segment"),
+        (a["lon"] + t * (b["lon"] - a["lon"])).alias("lon"),
+        (a["lat"] + t * (b["lat"] - a["lat"])).alias("lat"),
         (F.lit(K) * F.col("_b.dist")).alias("distance_m"),
         offset.alias("offset_m"),
         F.when(total == 0, F.lit(0.0)).otherwise(offset / total).alias("fraction"),

@@ -84,6 +84,13 @@ def test_projection_and_distance(spark):
     assert d["distance_m"] == pytest.approx(0.1 * K, rel=1e-6)
 
 
+def test_projection_sorts_pings_and_not_their_segments(spark, capsys):
+    pings = spark.createDataFrame([(1, 0.5, -0.1, 7)], "ping_id long, lon double, lat double, road_hint long")
+    linear.project_onto_lines(pings, lines(spark, [(7, L)])).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "explode" not in plan and "ping_id" not in "".join(x for x in plan.splitlines() if "Sort [" in x)
+
+
 def test_locate_and_trim(spark):
     pl = lines(spark, [(7, L)])
     ev = spark.createDataFrame(
