@@ -184,3 +184,11 @@ def test_points_near_lines_equals_brute_force(spark):
     pdf = spark.createDataFrame(pings, "ping_id long, lon double, lat double")
     got = {(r["ping_id"], r["way_id"]) for r in snap.points_near_lines(pdf, ldf, d).collect()}
     assert got == want
+
+
+def test_points_stay_in_place_when_boxes_are_few(spark):
+    boxes = spark.createDataFrame([(1, 0.0, 0.0, 1.0, 1.0)], "region_id long, min_x double, min_y double, max_x double, max_y double")
+    points = spark.createDataFrame([(1, 0.5, 0.5), (2, 2.0, 0.5)], "point_id long, x double, y double")
+    found = snap.points_in_regions(points, boxes)
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().sparkPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(1, 1)]
